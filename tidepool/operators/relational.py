@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import checkpoint_root
+
 
 def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -65,6 +67,7 @@ def with_row_index(df: DataFrame, order: list[Column], name: str = "idx") -> Dat
     passes through a single task.  The numbered rows are checkpointed so the index
     stays stable however often the result is read.
     """
+    checkpoint_root(df.sparkSession)
     n_parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     mono = F.monotonically_increasing_id()
