@@ -85,3 +85,21 @@ def test_recent_values_stream_equals_last_history(spark, request, which):
     assert got == want
     again = {r.user_id: r.history for r in history.recent_values_stream(spark, folder, sink, ck).collect()}
     assert again == got
+
+
+def test_crawl_frontier(spark, sf001):
+    from tidepool.streaming import crawl
+    root = work_path(spark, "crawl-test")
+    out = crawl.crawl_frontier_stream(spark, sf001, root=root, levels=2)
+    emitted = out.toPandas()
+    accepted = spark.read.parquet(f"{root}/accepted").toPandas()
+    assert emitted.url.is_unique
+    # every emitted link was unseen when emitted: never accepted in an earlier batch
+    first_batch = accepted.groupby("url").batch_id.min()
+    for u, b in zip(emitted.url, emitted.batch_id):
+        assert u not in first_batch or first_batch[u] > b
+    log = spark.read.parquet(f"{root}/fetch_log")
+    pages = set(pd.read_parquet(f"{sf001}/web_pages.parquet").url)
+    assert set(r.url for r in log.select("url").collect()) <= pages
+    again = crawl.crawl_frontier_stream(spark, sf001, root=root, levels=1).count()
+    assert again == len(emitted)
