@@ -9,25 +9,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from tidepool.operators.windows import bounded_window, running_totals
+
 
 def last_n_history(df: DataFrame, key: str, order: list[str], value: str, n: int = 3,
-                   name: str = "history") -> DataFrame:
+                   name: str = "history", split_width: int | None = None) -> DataFrame:
     """At each event, the key's last ``n`` values up to it, oldest first.
 
-    A bounded ROWS frame: each output row looks back at most n - 1 rows.
+    A bounded ROWS frame: each output row looks back at most n - 1 rows.  With
+    ``split_width`` each key is cut into ranges of its first order column, so a key
+    holding most of the rows still spreads over many tasks.
     """
+    if split_width:
+        return bounded_window(df, [key], [F.col(c) for c in order], order[0], split_width, n - 1, 0,
+                              lambda w: {name: F.collect_list(value).over(w.rowsBetween(1 - n, 0))})
     w = Window.partitionBy(key).orderBy(*order).rowsBetween(1 - n, 0)
     return df.withColumn(name, F.collect_list(value).over(w))
 
 
 def cumulative_paths(steps: DataFrame, series: str, order: list[str], dx: str = "dx",
-                     dy: str = "dy") -> DataFrame:
+                     dy: str = "dy", split_width: int | None = None) -> DataFrame:
     """Running position of each series, then per step number the number of series
-    reaching it, the mean position and the mean distance from the origin."""
-    w = Window.partitionBy(series).orderBy(*order)
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    pos = (steps.withColumn("step", F.row_number().over(w).cast("long"))
-           .withColumn("_x", F.sum(dx).over(run)).withColumn("_y", F.sum(dy).over(run)))
+    reaching it, the mean position and the mean distance from the origin.
+
+    With ``split_width`` running sums are computed per range of the first order
+    column and shifted by the totals of earlier ranges, so long series split.
+    """
+    if split_width:
+        pos = running_totals(steps, [series], [F.col(c) for c in order], order[0], split_width,
+                             {"_x": dx, "_y": dy}, row_number="step").withColumn("step", F.col("step").cast("long"))
+    else:
+        w = Window.partitionBy(series).orderBy(*order)
+        run = w.rowsBetween(Window.unboundedPreceding, 0)
+        pos = (steps.withColumn("step", F.row_number().over(w).cast("long"))
+               .withColumn("_x", F.sum(dx).over(run)).withColumn("_y", F.sum(dy).over(run)))
     return (pos.groupBy("step")
             .agg(F.count(F.lit(1)).alias("n_series"), F.avg("_x").alias("mean_x"), F.avg("_y").alias("mean_y"),
                  F.avg(F.sqrt(F.col("_x") * F.col("_x") + F.col("_y") * F.col("_y"))).alias("mean_dist")))
@@ -35,7 +50,7 @@ def cumulative_paths(steps: DataFrame, series: str, order: list[str], dx: str =
 
 def usage_billing(events: DataFrame, rates: dict[int, int], as_of: Column, machine: str = "machine_id",
                   machine_type: str = "machine_type", kind: str = "kind", ts: str = "ts",
-                  order: list[str] | None = None) -> DataFrame:
+                  order: list[str] | None = None, split_width: int | None = None) -> DataFrame:
     """Bill machines by running time.
 
     A start while stopped opens a run, a stop while running closes it, redundant
@@ -45,12 +60,21 @@ def usage_billing(events: DataFrame, rates: dict[int, int], as_of: Column, machi
     the run's seconds; cost is minutes times the machine type's rate.
     """
     order = order or [ts, "event_id", kind]
-    w = Window.partitionBy(machine).orderBy(*order)
-    prev = F.lag(kind).over(w)
-    changes = events.withColumn("_prev", prev).where(F.col("_prev").isNull() | (F.col("_prev") != F.col(kind)))
-    runs = (changes.withColumn("_end", F.lead(ts).over(w))
-            .where(F.col(kind) == "start")
-            .withColumn("_end", F.coalesce(F.col("_end"), as_of)))
+    if split_width:
+        at = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast(events.schema[ts].dataType), F.col(ts))
+        events = events.withColumn("_at", at)
+        cols = [F.col("_at")] + [F.col(c) for c in order]
+        changes = bounded_window(events, [machine], cols, "_at", split_width, 1, 0,
+                                 lambda w: {"_prev": F.lag(kind).over(w)})
+        changes = changes.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(kind)))
+        runs = bounded_window(changes, [machine], cols, "_at", split_width, 0, 1,
+                              lambda w: {"_end": F.lead(ts).over(w)})
+    else:
+        w = Window.partitionBy(machine).orderBy(*order)
+        changes = events.withColumn("_prev", F.lag(kind).over(w))
+        changes = changes.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(kind)))
+        runs = changes.withColumn("_end", F.lead(ts).over(w))
+    runs = runs.where(F.col(kind) == "start").withColumn("_end", F.coalesce(F.col("_end"), as_of))
     micros = F.timestamp_diff("MICROSECOND", F.col(ts), F.col("_end"))
     rate = F.try_element_at(F.create_map(*[F.lit(v) for kv in rates.items() for v in kv]), F.col(machine_type))
     rate = F.when(rate.isNull(), F.raise_error(F.lit("unknown machine type"))).otherwise(rate)

@@ -9,6 +9,8 @@ from tidepool.operators import sequences as ops
 from tidepool.session import read_table
 
 HISTORY_ORDER = ["event_id", "ts", "value"]
+# Event ids per range when a user's events are windowed in parallel pieces.
+EVENT_RANGE = 1_000_000
 
 
 def history_events(events: DataFrame) -> DataFrame:
@@ -18,7 +20,7 @@ def history_events(events: DataFrame) -> DataFrame:
 def recent_values_history(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """At each event the user's last three values, oldest first."""
     kept = history_events(read_table(spark, folder, "events")).select("event_id", "ts", "user_id", "value")
-    return ops.last_n_history(kept, "user_id", HISTORY_ORDER, "value", n).select(
+    return ops.last_n_history(kept, "user_id", HISTORY_ORDER, "value", n, split_width=EVENT_RANGE).select(
         "event_id", "user_id", "value", "history")
 
 
