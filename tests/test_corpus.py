@@ -32,6 +32,8 @@ def test_char_frequency_brute_force(spark, request, which):
         want.update(t)
     got = {r.ch: r["count"] for r in plan.char_frequency(spark, folder).collect()}
     assert got == dict(want)
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    assert {r.ch: r["count"] for r in ops.char_frequency_exploded(docs).collect()} == dict(want)
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

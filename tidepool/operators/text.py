@@ -4,6 +4,9 @@ map side pre-aggregates before any shuffle."""
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +59,28 @@ def token_counts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
 
 def char_frequency(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Case-sensitive count of each code point over the corpus."""
+    """Case-sensitive count of each code point over the corpus.
+
+    Each task first counts the characters of its own documents (Python's
+    ``Counter`` over ``str`` iterates code points in C), so only one row per
+    distinct character and task reaches the shuffle instead of one per character.
+    """
+    def count(batches):
+        c = Counter()
+        for pdf in batches:
+            for t in pdf[text]:
+                if t is not None:
+                    c.update(t)
+        if c:
+            yield pd.DataFrame({"ch": pd.Series(list(c.keys()), dtype=object),
+                                "count": pd.Series(list(c.values()), dtype="int64")})
+
+    partial = docs.select(text).mapInPandas(count, "ch string, count long")
+    return partial.groupBy("ch").agg(F.sum("count").alias("count"))
+
+
+def char_frequency_exploded(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The same counts with built-in functions only: one row per character."""
     return (docs.select(F.explode(F.regexp_extract_all(F.col(text), F.lit(CODE_POINT), 0)).alias("ch"))
             .groupBy("ch").agg(F.count(F.lit(1)).alias("count")))
 
