@@ -13,7 +13,8 @@ TEXT_TOKEN = r"[\p{L}\p{N}]+"
 
 
 def tokens(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TEXT_TOKEN), 0))
+    """Distinct lower-cased tokens: runs are cut from the original text first."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TEXT_TOKEN), 0), F.lower))
 
 
 def search_exact(df: DataFrame, field: str, query: str, cols: list[str]) -> DataFrame:
