@@ -62,6 +62,21 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
         for c in cols])
 
 
+def describe_quartiles(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``describe`` plus exact, linearly interpolated quartiles, as pandas reports.
+
+    Quartiles come from distinct-value counts per column (see ``exact_quantiles``),
+    so no column's rows are gathered in one place.
+    """
+    base = describe(df, cols)
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols
+    ])).alias("v")).select("v.*").where(F.col("x").isNotNull())
+    counts = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("_cnt"))
+    q = exact_quantiles(counts, ["column_name"], "x", {"q25": 0.25, "median": 0.5, "q75": 0.75}).drop("n")
+    return base.join(q, "column_name", "left")
+
+
 def numeric_profile(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:
     """Moments, extremes and approximate quartiles of each column in one scan.
 

@@ -96,3 +96,53 @@ def scalar(df: DataFrame, expr: Column) -> Column:
     join or broadcast is needed.
     """
     return df.agg(expr).scalar()
+
+
+def sql_over_views(spark, tables: dict[str, DataFrame], views: list[tuple[str, str]], query: str) -> DataFrame:
+    """Register tables as temporary views, then stacked views defined in SQL (each
+    may read the earlier ones), and run the final query (CTEs allowed)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    for name, sql in views:
+        spark.sql(sql).createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
+def sample_keyed(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
+    """A reproducible Bernoulli sample: a row is kept when the hash of (seed, key)
+    falls below the fraction, whatever the partitioning."""
+    h = F.conv(F.substring(F.md5(F.concat_ws("|", F.lit(str(seed)), F.col(key).cast("string"))), 1, 8), 16, 10)
+    return df.where(h.cast("double") / F.lit(float(16 ** 8)) < F.lit(fraction))
+
+
+def global_stats(df: DataFrame, spec: dict[str, list[str]]) -> DataFrame:
+    """Whole-table statistics in one row: ``{column: [count, sum, min, max, mean]}``
+    gives columns named ``<column>_<statistic>``."""
+    fns = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max, "mean": F.avg}
+    return df.agg(F.count(F.lit(1)).alias("n_rows"),
+                  *[fns[s](c).alias(f"{c}_{s}") for c, stats in spec.items() for s in stats])
+
+
+def group_summary(df: DataFrame, key: list[str], spec: dict[str, list[str]], places: int | None = 2,
+                  drop_null_keys: bool = True) -> DataFrame:
+    """Several statistics per group, named ``<column>_<statistic>``.
+
+    Statistics: count, mean, median (exact), std (sample), min, max, sum.  NULL keys
+    are dropped by default, as pandas grouping does; results are rounded half to
+    even when ``places`` is given.
+    """
+    from tidepool.functions.columns import round_half_even
+    fns = {"count": F.count, "mean": F.avg, "median": F.median, "std": F.stddev_samp, "min": F.min,
+           "max": F.max, "sum": F.sum}
+    src = df
+    if drop_null_keys:
+        for k in key:
+            src = src.where(F.col(k).isNotNull())
+    aggs = []
+    for c, stats in spec.items():
+        for s in stats:
+            e = fns[s](c)
+            if places is not None and s in ("mean", "median", "std"):
+                e = round_half_even(e, places)
+            aggs.append(e.alias(f"{c}_{s}"))
+    return src.groupBy(*key).agg(*aggs)

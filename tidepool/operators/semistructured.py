@@ -69,3 +69,18 @@ def search_history_rows(forecasts: DataFrame) -> DataFrame:
     country with the search time."""
     return valid_forecasts(forecasts).select("request_id", F.col("location_name").alias("location"), "country",
                                              F.col("requested_at").alias("date_searched"))
+
+
+def ingest_json(df: DataFrame, col: str, fields: dict[str, tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+    """Turn a JSON text column into typed fields.
+
+    ``fields`` maps an output name to (path, type) with type 'string' or a numeric
+    Spark type; a field of another JSON type gives NULL.  Returns (rows, rejects):
+    rows whose text is exactly one JSON object with the typed fields added, and the
+    remaining rows unchanged.
+    """
+    valid, rejected = split_json_lines(df, col)
+    v = F.try_parse_json(F.col(col))
+    cols = [(string_field(v, path) if to == "string" else number_field(v, path, to)).alias(name)
+            for name, (path, to) in fields.items()]
+    return valid.select("*", *cols), rejected
