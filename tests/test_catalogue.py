@@ -78,3 +78,9 @@ def test_bulk_export(spark, sf001):
         assert n <= 1000
         total += n
     assert total == len(src)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_genre_popularity(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_matches(plan.genre_popularity(spark, folder), folder, plan.GENRE_POPULARITY_SQL)

@@ -75,3 +75,21 @@ def test_forecasts_brute_force(spark, request, which):
     again = plan.search_history_append(spark, folder, hist)
     assert {(r.request_id, r.location, r.country) for r in again.collect()} == searches
     assert again.count() == len(searches)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_daily_level_counts_brute_force(spark, request, which):
+    from collections import Counter
+    folder = request.getfixturevalue(which)
+    logs = pd.read_parquet(os.path.join(folder, "app_logs.parquet"))
+    want = Counter()
+    for at, m in zip(logs.received_at, logs.message):
+        level, t = None, None
+        if is_single_object(m):
+            v = json.loads(m)
+            level = v["level"].lower() if isinstance(v.get("level"), str) else None
+            t = _py_instant(v.get("@timestamp"))
+        t = t if t is not None else at.tz_convert("UTC").tz_localize(None)
+        want[(f"logstash-{t:%Y.%m.%d}", level)] += 1
+    got = {(r["index"], r.level): r.lines for r in plan.daily_log_level_counts(spark, folder).collect()}
+    assert got == dict(want)

@@ -135,3 +135,19 @@ FROM {_STORE_SQL} ORDER BY popularity DESC NULLS LAST, track_id LIMIT 3
 """
 
 DISTINCT_GENRES_SQL = "SELECT DISTINCT track_genre FROM tracks"
+
+
+def genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre of the store: songs, mean popularity and mean duration in minutes,
+    most songs first (ties by genre)."""
+    store = _store(spark, folder)
+    g = (store.where(F.col("track_genre").isNotNull()).groupBy("track_genre")
+         .agg(F.count(F.lit(1)).alias("songs"), F.avg("popularity").alias("avg_popularity"),
+              (F.avg("duration_ms") / F.lit(60000.0)).alias("avg_duration_min")))
+    return g.orderBy(F.col("songs").desc(), "track_genre")
+
+
+GENRE_POPULARITY_SQL = f"""
+SELECT track_genre, count(*) AS songs, avg(popularity) AS avg_popularity, avg(duration_ms) / 60000.0 AS avg_duration_min
+FROM {_STORE_SQL} WHERE track_genre IS NOT NULL GROUP BY 1
+"""

@@ -37,3 +37,20 @@ def search_history_append(spark: SparkSession, folder: str, history: str | None
     history = history or work_path(spark, "search-history")
     append_batch(rows, history, batch_id or _batch_id(table_path(folder, "forecasts")))
     return spark.read.parquet(history).select("request_id", "location", "country", "date_searched")
+
+
+def daily_log_level_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per daily log index and level: the check a log team runs after routing.
+
+    The index is the one ``daily_log_routing`` assigns (event time, else receipt
+    time, as a UTC day); the level is lower-cased, NULL for lines without one.
+    """
+    from pyspark.sql import functions as F
+
+    from tidepool.functions.json import string_field
+    from tidepool.streaming.logs import with_daily_index
+
+    routed = with_daily_index(read_table(spark, folder, "app_logs"))
+    v = F.try_parse_json(F.col("message"))
+    level = F.when(ops.single_json_object(F.col("message")), F.lower(string_field(v, "$.level")))
+    return routed.groupBy("index", level.alias("level")).agg(F.count(F.lit(1)).alias("lines"))
