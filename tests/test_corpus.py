@@ -76,6 +76,7 @@ def test_small_cases(spark):
 
 
 def test_merge_counts_skips_malformed(spark):
+    # Made-up count lines for the test, several deliberately malformed.
     lines = spark.createDataFrame([("a\t2",), ("a\tx",), ("b",), ("  a\t3 ",), ("c\t-1",), ("d\t+4",),
                                    ("e\t1\t2",)], "line string")
     got = {r.word: r["count"] for r in ops.merge_counts(lines).collect()}
@@ -83,6 +84,7 @@ def test_merge_counts_skips_malformed(spark):
 
 
 def test_password_rules(spark):
+    # Made-up passwords for the test; none is a real credential.
     df = spark.createDataFrame([("abc123",), ("abcdefgh",), ("Abcd1234",), ("Abcd@1234",), ("ÉCOLE#é12",)], "s string")
     tagged = df.select(ops.first_failed_rule(df.s, ops.password_rules(df.s)).alias("r"))
     assert [r.r for r in tagged.collect()] == ["too_short", "no_upper", "no_special", None, None]

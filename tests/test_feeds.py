@@ -12,6 +12,7 @@ from tidepool.session import work_path
 
 
 def test_single_object_rules():
+    # Made-up JSON texts for the test, most of them deliberately broken.
     assert is_single_object(' {"a": 1} ')
     assert not is_single_object('{"a": 1} x')
     assert not is_single_object('{"a": 1, "a": 2}')

@@ -51,7 +51,7 @@ def page_metadata_job(spark: SparkSession, folder: str, table: str | None = None
     """Extract page metadata and append it to a SQL table with audit columns.
 
     Pages are read whole from the stored table and parsed on the executors; no page
-    passes through the driver.  The sink is a JDBC table when ``jdbc_url`` is given,
+    passes through the Spark driver.  The sink is a JDBC table when ``jdbc_url`` is given,
     else a Parquet table at ``table``.  Categories are stored as JSON array text.
     A rerun appends again.  Returns the rows of this run.
     """

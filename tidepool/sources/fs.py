@@ -30,14 +30,3 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
         return []
     return sorted(s.getPath().toString() for s in fs.listStatus(p)
                   if s.isFile() and s.getPath().getName().endswith(suffix))
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, p = _fs(spark, src)
-    return bool(fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)))
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created earlier in the same run."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
