@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tidepool.operators import profiling as ops
 from tidepool.plans import bank as plan
@@ -127,3 +128,17 @@ def test_profile_job_has_all_sections(spark, sf001):
     sections = {r.section for r in plan.bank_profile_job(spark, sf001).select("section").distinct().collect()}
     assert {"overview", "sample", "distribution", "profile", "nulls", "histogram", "box", "correlation",
             "insights"} <= sections
+
+
+def test_exact_quantiles_many_values_one_key(spark):
+    import random
+    rnd = random.Random(3)
+    vals = [float(rnd.randint(-1000, 1000)) for _ in range(20000)] + [7.0] * 5000
+    df = spark.createDataFrame([("k" if i % 3 else "j", v) for i, v in enumerate(vals)], "g string, x double")
+    counts = df.groupBy("g", "x").agg(F.count(F.lit(1)).alias("_cnt"))
+    got = {r.g: r for r in ops.exact_quantiles(counts, ["g"], "x", {"q1": 0.25, "m": 0.5, "q3": 0.9}).collect()}
+    for g in ("j", "k"):
+        x = np.array([v for i, v in enumerate(vals) if ("k" if i % 3 else "j") == g])
+        want = np.quantile(x, [0.25, 0.5, 0.9])
+        assert got[g].n == len(x)
+        assert np.allclose([got[g].q1, got[g].m, got[g].q3], want)

@@ -163,16 +163,41 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 30) -> DataFrame:
             .select("column_name", "bin", "lo", "hi", F.coalesce("count", F.lit(0)).alias("count")))
 
 
+def running_counts(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Running count ``_cum`` up to each distinct value per key, and the key's total
+    ``_n``, computed as a parallel prefix sum.
+
+    The (keys, value, _cnt) rows are range-partitioned on (keys, value); each
+    partition sums its own run, and a small table of per-partition totals per key
+    gives the offsets of earlier partitions.  No key's values meet in one task.
+    """
+    spark = counts.sparkSession
+    n_parts = max(1, spark.sparkContext.defaultParallelism)
+    ranged = (counts.repartitionByRange(n_parts, *keys, value)
+              .withColumn("_pid", F.spark_partition_id()))
+    local = ranged.withColumn("_lcum", F.sum("_cnt").over(
+        Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)))
+    totals = local.groupBy("_pid", *keys).agg(F.sum("_cnt").alias("_t"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *keys, F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"),
+                            F.sum("_t").over(Window.partitionBy(*keys)).alias("_n"))
+    cond = F.col("_pid") == F.col("_o_pid")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
+    o = offsets.select(F.col("_pid").alias("_o_pid"), *[F.col(k).alias(f"_o_{k}") for k in keys], "_off", "_n")
+    return (local.join(o, cond)
+            .select(*keys, value, "_cnt", (F.col("_lcum") + F.col("_off")).alias("_cum"), "_n"))
+
+
 def exact_quantiles(counts: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
     """Exact quantiles with linear interpolation (position p x (n - 1), 0-based).
 
     ``counts`` holds one row per (keys, distinct value) with its multiplicity in
-    ``_cnt``, so each window partition holds distinct values, not rows.  The value
-    at 0-based position i is the smallest value whose running count exceeds i.
+    ``_cnt``.  The value at 0-based position i is the smallest value whose running
+    count exceeds i; running counts come from ``running_counts``, so the work stays
+    spread over all tasks however many values a key has.
     """
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    c = counts.withColumn("_cum", F.sum("_cnt").over(ordered)).withColumn("_n", F.sum("_cnt").over(whole))
+    c = running_counts(counts, keys, value)
     n = F.max("_n")
     aggs = [n.alias("n")]
     for name, p in probs.items():
