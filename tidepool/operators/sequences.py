@@ -61,20 +61,13 @@ def usage_billing(events: DataFrame, rates: dict[int, int], as_of: Column, machi
     """
     order = order or [ts, "event_id", kind]
     if split_width:
-        at = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast(events.schema[ts].dataType), F.col(ts))
-        events = events.withColumn("_at", at)
-        cols = [F.col("_at")] + [F.col(c) for c in order]
-        changes = bounded_window(events, [machine], cols, "_at", split_width, 1, 0,
-                                 lambda w: {"_prev": F.lag(kind).over(w)})
-        changes = changes.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(kind)))
-        runs = bounded_window(changes, [machine], cols, "_at", split_width, 0, 1,
-                              lambda w: {"_end": F.lead(ts).over(w)})
+        runs = _runs_by_stop_groups(events, machine, machine_type, kind, ts, order, split_width, as_of)
     else:
         w = Window.partitionBy(machine).orderBy(*order)
         changes = events.withColumn("_prev", F.lag(kind).over(w))
         changes = changes.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(kind)))
         runs = changes.withColumn("_end", F.lead(ts).over(w))
-    runs = runs.where(F.col(kind) == "start").withColumn("_end", F.coalesce(F.col("_end"), as_of))
+        runs = runs.where(F.col(kind) == "start").withColumn("_end", F.coalesce(F.col("_end"), as_of))
     micros = F.timestamp_diff("MICROSECOND", F.col(ts), F.col("_end"))
     rate = F.try_element_at(F.create_map(*[F.lit(v) for kv in rates.items() for v in kv]), F.col(machine_type))
     rate = F.when(rate.isNull(), F.raise_error(F.lit("unknown machine type"))).otherwise(rate)
@@ -85,6 +78,29 @@ def usage_billing(events: DataFrame, rates: dict[int, int], as_of: Column, machi
                  F.sum(F.col("_m") * F.col("_rate")).cast("long").alias("cost")))
 
 
+def _runs_by_stop_groups(events: DataFrame, machine: str, machine_type: str, kind: str, ts: str,
+                         order: list[str], split_width: int, as_of: Column) -> DataFrame:
+    """Runs without per-machine windows over whole histories.
+
+    Numbering each event by the stops strictly before it (a running count, split
+    into time ranges) puts every run in one group: it starts at the group's first
+    start and ends at the next stop, the stop whose own count closes the group.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast(events.schema[ts].dataType)
+    numbered = events.withColumn("_at", F.timestamp_diff("MICROSECOND", epoch, F.col(ts))) \
+                     .withColumn("_stop", F.when(F.col(kind) == "stop", 1).otherwise(0))
+    cols = [F.col("_at")] + [F.col(c) for c in order]
+    counted = running_totals(numbered, [machine], cols, "_at", split_width, {"_stops": "_stop"})
+    counted = counted.withColumn("_group", F.col("_stops") - F.col("_stop"))
+    first_start = F.min_by(F.col(ts), F.struct(*cols))
+    starts = (counted.where(F.col(kind) == "start").groupBy(machine, machine_type, "_group")
+              .agg(first_start.alias(ts)))
+    stops = counted.where(F.col(kind) == "stop").select(
+        F.col(machine).alias("_m"), (F.col("_stops") - 1).alias("_g"), F.col(ts).alias("_end"))
+    joined = starts.join(stops, (F.col(machine) == F.col("_m")) & (F.col("_group") == F.col("_g")), "left")
+    return joined.select(machine, machine_type, ts, F.coalesce(F.col("_end"), as_of).alias("_end"))
+
+
 LEDGER_FIELDS = [StructField("accepted", BooleanType()), StructField("balance", LongType())]
 
 
