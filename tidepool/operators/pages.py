@@ -15,6 +15,7 @@ from tidepool.functions.urls import (absolute_root_relative, archive_file_name,
 from tidepool.operators.html import anchors, parse_pages
 from tidepool.operators.relational import keep_last
 from tidepool.operators.text import WORD_TOKEN
+from tidepool.session import ship_package
 
 
 def latest_fetch(pages: DataFrame) -> DataFrame:
@@ -118,6 +119,7 @@ def export_text_files(archive: DataFrame, out_dir: str) -> DataFrame:
     Returns the manifest of written files (out_name, bytes); a page that cannot be
     written is skipped.
     """
+    ship_package(archive.sparkSession)
     named = archive.select(export_file_name(F.col("file_name")).alias("out_name"), "file_name", "html")
     unique = keep_last(named, ["out_name"], ["file_name"]).select("out_name", "html")
     schema = StructType([StructField("out_name", StringType()), StructField("bytes", LongType())])

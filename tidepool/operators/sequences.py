@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tidepool.operators.windows import bounded_window, running_totals
+from tidepool.session import ship_package
 
 
 def last_n_history(df: DataFrame, key: str, order: list[str], value: str, n: int = 3,
@@ -114,6 +115,7 @@ def ledger_replay(txns: DataFrame, account: str = "account", order: list[str] |
     batches, carrying the open account's balance from one batch to the next, so
     memory stays at one batch however large an account is.
     """
+    ship_package(txns.sparkSession)
     order = order or ["event_id", "ts", cents, kind]
     ordered = txns.repartition(account).sortWithinPartitions(account, *order)
     schema = StructType(list(ordered.schema.fields) + LEDGER_FIELDS)

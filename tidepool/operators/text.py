@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.session import ship_package
+
 # Maximal runs of characters that are not Unicode white space.
 WHITESPACE_TOKEN = r"(?U)\S+"
 # Maximal runs of Unicode letters, Unicode digits and underscore.
@@ -75,6 +77,7 @@ def char_frequency(docs: DataFrame, text: str = "text") -> DataFrame:
             yield pd.DataFrame({"ch": pd.Series(list(c.keys()), dtype=object),
                                 "count": pd.Series(list(c.values()), dtype="int64")})
 
+    ship_package(docs.sparkSession)
     partial = docs.select(text).mapInPandas(count, "ch string, count long")
     return partial.groupBy("ch").agg(F.sum("count").alias("count"))
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidepool.operators.relational import keep_last
 from tidepool.plans.events import history_events
-from tidepool.session import work_path
+from tidepool.session import ship_package, work_path
 from tidepool.streaming.runner import run_available, stream_table
 
 
@@ -24,6 +24,7 @@ def last_n_state(events: DataFrame, key: str, n: int = 3) -> DataFrame:
     State holds the n newest entries only.  Merging new rows with the state and
     keeping the n newest is exact whatever the arrival order.
     """
+    ship_package(events.sparkSession)
     ordered = events.select(key, "event_id", F.timestamp_diff("MICROSECOND", _epoch(), F.col("ts")).alias("ts_us"),
                             "value")
 
