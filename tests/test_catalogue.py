@@ -4,7 +4,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tidepool.operators import serving as ops
 from tidepool.plans import catalogue as plan

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tidepool.functions.columns import age_group, time_period
 from tidepool.operators import listening as ops

@@ -4,7 +4,6 @@ from html.parser import HTMLParser
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tidepool.operators import html as H
 from tidepool.operators import pages as ops

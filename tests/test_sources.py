@@ -1,6 +1,5 @@
 """Round trips of the readers and writers through a fresh folder."""
 
-import math
 import os
 import tempfile
 
