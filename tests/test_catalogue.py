@@ -83,3 +83,13 @@ def test_bulk_export(spark, sf001):
 def test_genre_popularity(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_matches(plan.genre_popularity(spark, folder), folder, plan.GENRE_POPULARITY_SQL)
+
+
+def test_queries_reuse_a_loaded_store(spark, sf001):
+    root = work_path(spark, "reuse")
+    plan.top_genres(spark, sf001, root)
+    from tidepool.sources.store import committed_versions
+    assert len(committed_versions(spark, root)) == 1
+    plan.most_popular_tracks(spark, sf001, root).collect()
+    plan.track_index_stats(spark, sf001, root).collect()
+    assert len(committed_versions(spark, root)) == 1

@@ -16,7 +16,7 @@ from pyspark.sql.types import (BooleanType, FloatType, IntegerType, LongType, St
 from tidepool.operators import serving as ops
 from tidepool.session import read_table, work_path
 from tidepool.sources.files import conform
-from tidepool.sources.store import upsert_by_key
+from tidepool.sources.store import committed_versions, read_store, upsert_by_key
 
 log = logging.getLogger(__name__)
 
@@ -53,17 +53,23 @@ def load_track_index(spark: SparkSession, tracks: DataFrame, store_root: str, re
     return store
 
 
-def _store(spark: SparkSession, folder: str) -> DataFrame:
-    return load_track_index(spark, read_table(spark, folder, "tracks"), work_path(spark, "track-index"))
+def _store(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """The store at ``store_root`` when it holds a committed version; otherwise the
+    catalogue of ``folder`` is loaded into it (or into a fresh store) first."""
+    if store_root and committed_versions(spark, store_root):
+        return read_store(spark, store_root)
+    return load_track_index(spark, read_table(spark, folder, "tracks"), store_root or work_path(spark, "track-index"))
 
 
-def track_index_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the catalogue into a fresh keyed store and return its documents."""
-    return _store(spark, folder)
+def track_index_load(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Load the catalogue into the keyed store (recreating it; a fresh one by
+    default) and return its documents."""
+    return load_track_index(spark, read_table(spark, folder, "tracks"),
+                            store_root or work_path(spark, "track-index"))
 
 
-def track_index_overview(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark, folder)
+def track_index_overview(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    store = _store(spark, folder, store_root)
     fields = store.schema.fields
     counted = store.agg(F.count(F.lit(1)).alias("_n"))
     return counted.select(F.inline(F.array(*[
@@ -71,32 +77,32 @@ def track_index_overview(spark: SparkSession, folder: str) -> DataFrame:
                  F.col("_n").alias("n_docs"), F.lit(len(fields)).alias("n_fields")) for f in fields])))
 
 
-def track_index_stats(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark, folder)
+def track_index_stats(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    store = _store(spark, folder, store_root)
     return store.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("popularity").alias("avg_popularity"),
                      F.min("popularity").alias("min_popularity"), F.max("popularity").alias("max_popularity"),
                      (F.avg("duration_ms") / F.lit(60000.0)).alias("avg_duration_min"))
 
 
-def top_genres(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.top_terms(_store(spark, folder), "track_genre", 10, "songs")
+def top_genres(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    return ops.top_terms(_store(spark, folder, store_root), "track_genre", 10, "songs")
 
 
-def most_popular_tracks(spark: SparkSession, folder: str) -> DataFrame:
+def most_popular_tracks(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     order = [F.col("popularity").desc_nulls_last(), F.col("track_id").asc()]
-    return ops.top_rows(_store(spark, folder), order, 3,
+    return ops.top_rows(_store(spark, folder, store_root), order, 3,
                         ["track_id", "track_name", "artists", "album_name", "track_genre", "popularity"])
 
 
-def search_genre(spark: SparkSession, folder: str, query: str) -> DataFrame:
+def search_genre(spark: SparkSession, folder: str, query: str, store_root: str | None = None) -> DataFrame:
     """Keyword search: documents whose genre equals ``query`` exactly."""
-    return ops.search_exact(_store(spark, folder), "track_genre", query,
+    return ops.search_exact(_store(spark, folder, store_root), "track_genre", query,
                             ["track_id", "track_name", "track_genre"])
 
 
-def search_track_names(spark: SparkSession, folder: str, query: str) -> DataFrame:
+def search_track_names(spark: SparkSession, folder: str, query: str, store_root: str | None = None) -> DataFrame:
     """Full-text search on song names: any shared word, case ignored."""
-    return ops.search_any_token(_store(spark, folder), "track_name", query, ["track_id", "track_name"])
+    return ops.search_any_token(_store(spark, folder, store_root), "track_name", query, ["track_id", "track_name"])
 
 
 def distinct_genres(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,10 +143,10 @@ FROM {_STORE_SQL} ORDER BY popularity DESC NULLS LAST, track_id LIMIT 3
 DISTINCT_GENRES_SQL = "SELECT DISTINCT track_genre FROM tracks"
 
 
-def genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
+def genre_popularity(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Per genre of the store: songs, mean popularity and mean duration in minutes,
     most songs first (ties by genre)."""
-    store = _store(spark, folder)
+    store = _store(spark, folder, store_root)
     g = (store.where(F.col("track_genre").isNotNull()).groupBy("track_genre")
          .agg(F.count(F.lit(1)).alias("songs"), F.avg("popularity").alias("avg_popularity"),
               (F.avg("duration_ms") / F.lit(60000.0)).alias("avg_duration_min")))
