@@ -147,3 +147,18 @@ def test_unseen_and_parser_stage(spark, request, which):
                 want.add((m, u))
     got = {(r.msg_id, r.url) for r in crawl.parser_stage_filter(spark, folder).collect()}
     assert got == want
+
+
+def test_prune_long_chain_and_forest(spark):
+    # a chain 1 <- 2 <- ... <- 300 with only the deepest node non-zero, plus a zero tree
+    rows = [(1, None, 0)] + [(i, i - 1, 0) for i in range(2, 300)] + [(300, 299, 1)]
+    rows += [(1000, None, 0), (1001, 1000, 0), (1002, 1000, 0), (1003, 77777, 2)]
+    nodes = spark.createDataFrame(rows, "node_id long, parent_id long, value int")
+    kept = sorted(r.node_id for r in graph.prune_hierarchy(nodes).collect())
+    assert kept == list(range(1, 301)) + [1003]
+
+
+def test_prune_survives_parent_cycle(spark):
+    rows = [(1, 2, 0), (2, 1, 0), (3, 1, 1), (4, None, 0)]
+    nodes = spark.createDataFrame(rows, "node_id long, parent_id long, value int")
+    assert sorted(r.node_id for r in graph.prune_hierarchy(nodes).collect()) == [1, 2, 3]

@@ -8,6 +8,8 @@ number of levels and a lost executor only recomputes the current level.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,21 +54,26 @@ def prune_hierarchy(nodes: DataFrame, node: str = "node_id", parent: str = "pare
     """Drop every subtree whose values are all 0: keep non-zero nodes and all their
     ancestors.  A parent id naming no node makes its child a root.
 
-    Ancestors are added one level per round until a round adds nothing, so the
-    number of rounds is the depth of the deepest kept node.
+    Pointer doubling: after round k the kept set holds every ancestor at distance
+    below 2^k of a non-zero node, and the jump table maps each node to its 2^k-th
+    ancestor.  The loop ends when no node has a 2^k-th ancestor, so the number of
+    rounds grows with the logarithm of the tree depth.
     """
     checkpoint_root(nodes.sparkSession)
-    links = nodes.select(F.col(node).alias("_n"), F.col(parent).alias("_p"))
-    kept = nodes.where(F.coalesce(F.col(value) != 0, F.lit(False))).select(F.col(node).alias("_n")).distinct()
-    kept = kept.checkpoint()
-    frontier = kept
-    while True:
-        parents = (frontier.join(links, "_n").where(F.col("_p").isNotNull())
-                   .select(F.col("_p").alias("_n")).distinct()
-                   .join(links.select("_n"), "_n", "left_semi")
-                   .join(kept, "_n", "left_anti").checkpoint())
-        if parents.isEmpty():
-            break
-        kept = kept.unionByName(parents).checkpoint()
-        frontier = parents
+    ids = nodes.select(F.col(node).alias("_n")).distinct()
+    jump = (nodes.where(F.col(parent).isNotNull())
+            .select(F.col(node).alias("_n"), F.col(parent).alias("_a"))
+            .join(ids.withColumnRenamed("_n", "_a"), "_a", "left_semi").distinct().checkpoint())
+    kept = (nodes.where(F.coalesce(F.col(value) != 0, F.lit(False)))
+            .select(F.col(node).alias("_n")).distinct().checkpoint())
+    # Ancestor distances are below the node count, so log2(count) + 1 rounds suffice
+    # even when bad data holds a parent cycle.
+    rounds = math.ceil(math.log2(max(2, ids.count()))) + 1
+    while rounds > 0 and not jump.isEmpty():
+        rounds -= 1
+        reached = kept.join(jump, "_n").select(F.col("_a").alias("_n"))
+        kept = kept.unionByName(reached).distinct().checkpoint()
+        j2 = jump.select(F.col("_n").alias("_m"), F.col("_a").alias("_b"))
+        jump = (jump.join(j2, jump["_a"] == j2["_m"]).select(jump["_n"], F.col("_b").alias("_a"))
+                .checkpoint())
     return nodes.join(kept.withColumnRenamed("_n", node), node, "left_semi")
