@@ -102,3 +102,14 @@ def test_crawl_frontier(spark, sf001):
     assert set(r.url for r in log.select("url").collect()) <= pages
     again = crawl.crawl_frontier_stream(spark, sf001, root=root, levels=1).count()
     assert again == len(emitted)
+
+
+def test_stream_publish_bodies(spark):
+    from pyspark.sql.types import ArrayType, StringType, StructType
+    assert queue.message_body(F.col("x"), ArrayType(StringType())) is not None
+    df = spark.createDataFrame([(["a", "b"], "u", 3)], "l array<string>, s string, n int")
+    sink = work_path(spark, "publish")
+    queue.stream_publish(df, "l", f"{sink}/lists", f"{sink}/ck1")
+    queue.stream_publish(df, "n", f"{sink}/nums", f"{sink}/ck2")
+    assert [r.body for r in spark.read.parquet(f"{sink}/lists").collect()] == ['["a","b"]']
+    assert [r.body for r in spark.read.parquet(f"{sink}/nums").collect()] == ["3"]

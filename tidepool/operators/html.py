@@ -41,8 +41,9 @@ class _Frame:
 class PageParser(HTMLParser):
     """Collects title, canonical link, anchors, categories and text pieces."""
 
-    def __init__(self):
+    def __init__(self, content_id: str = CONTENT_ID, catlinks_id: str = CATLINKS_ID):
         super().__init__(convert_charrefs=True)
+        self.content_id, self.catlinks_id = content_id, catlinks_id
         self.stack = [_Frame("#root")]
         self.title_parts = None
         self.title_done = False
@@ -84,11 +85,11 @@ class PageParser(HTMLParser):
         if void:
             return
         content = top.content
-        if tag == "div" and a.get("id") == CONTENT_ID and not self.content_seen:
+        if tag == "div" and a.get("id") == self.content_id and not self.content_seen:
             self.content_seen = True
             self.content_parts = []
             content = True
-        catlinks = top.catlinks or (tag == "div" and a.get("id") == CATLINKS_ID)
+        catlinks = top.catlinks or (tag == "div" and a.get("id") == self.catlinks_id)
         is_title = tag == "title" and not self.title_done and self.title_parts is None
         if is_title:
             self.title_parts = []
@@ -141,14 +142,14 @@ PAGE_FIELDS = [
 ]
 
 
-def parse_page(html: str | None) -> dict:
+def parse_page(html: str | None, content_id: str = CONTENT_ID, catlinks_id: str = CATLINKS_ID) -> dict:
     """Extract the page fields from one document; a parser failure is flagged."""
     out = {"title": None, "canonical_state": 0, "canonical_href": None, "anchor_href": [],
            "anchor_hreflang": [], "anchor_title": [], "categories": [], "content_text": None,
            "document_text": None, "parse_error": False}
     if html is None:
         return out
-    p = PageParser()
+    p = PageParser(content_id, catlinks_id)
     try:
         p.feed(html)
         p.close()
@@ -170,9 +171,13 @@ def parse_page(html: str | None) -> dict:
     return out
 
 
-def parse_pages(df: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:
+def parse_pages(df: DataFrame, html: str = "html", keep: list[str] | None = None,
+                content_id: str = CONTENT_ID, catlinks_id: str = CATLINKS_ID) -> DataFrame:
     """Add the parsed page fields to each row; only ``keep`` columns pass through.
 
+    ``content_id`` and ``catlinks_id`` name the ids of the content and category
+    elements (div elements).
+
     Columns are pruned before the Python step, which Catalyst cannot see into.
     """
     ship_package(df.sparkSession)
@@ -183,7 +188,7 @@ def parse_pages(df: DataFrame, html: str = "html", keep: list[str] | None = None
 
     def run(batches):
         for pdf in batches:
-            parsed = [parse_page(h) for h in pdf[html]]
+            parsed = [parse_page(h, content_id, catlinks_id) for h in pdf[html]]
             res = pdf[keep].copy()
             for n in names:
                 res[n] = [r[n] for r in parsed]

@@ -45,11 +45,12 @@ def top_rows(df: DataFrame, order: list[Column], k: int, cols: list[str]) -> Dat
     return ranked.select("rank", *cols)
 
 
-def bulk_pairs(df: DataFrame, index: str, key: str, order_by: str, batch_rows: int = 1000) -> DataFrame:
+def bulk_pairs(df: DataFrame, index: str, key: str | None, order_by: str, batch_rows: int = 1000) -> DataFrame:
     """Bulk-index line pairs: an action object and the document object per row.
 
     Rows are numbered in ``order_by`` order and grouped into batches of
-    ``batch_rows``.  NULL and NaN become JSON null in the document.
+    ``batch_rows``.  NULL and NaN become JSON null in the document.  Without a key
+    the action carries no id, so repeated rows stay separate documents.
     """
     numbered = with_row_index(df, [F.col(order_by)], "_row")
     doc_cols = []
@@ -58,7 +59,8 @@ def bulk_pairs(df: DataFrame, index: str, key: str, order_by: str, batch_rows: i
         if f.dataType.typeName() in ("float", "double"):
             c = F.nanvl(c, F.lit(None).cast(f.dataType))
         doc_cols.append(c.alias(f.name))
-    action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col(key).alias("_id")).alias("index")))
+    target = [F.lit(index).alias("_index")] + ([F.col(key).alias("_id")] if key else [])
+    action = F.to_json(F.struct(F.struct(*target).alias("index")))
     doc = F.to_json(F.struct(*doc_cols), {"ignoreNullFields": "false"})
     return numbered.select(order_by, F.floor(F.col("_row") / batch_rows).cast("long").alias("batch"),
                            action.alias("action"), doc.alias("doc"), "_row")
