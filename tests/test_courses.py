@@ -23,6 +23,7 @@ CASES = [
     (plan.female_students, plan.FEMALE_STUDENTS_SQL),
     (plan.student_scores_with_gender, plan.STUDENT_SCORES_WITH_GENDER_SQL),
     (plan.most_common_activity, plan.MOST_COMMON_ACTIVITY_SQL),
+    (plan.course_outcomes, plan.COURSE_OUTCOMES_SQL),
 ]
 
 

@@ -180,3 +180,30 @@ MOST_COMMON_ACTIVITY_SQL = """
 SELECT code_module, activity_type, count(*) AS activity_count FROM vle_sites
 GROUP BY 1, 2 ORDER BY 3 DESC, 1, 2 LIMIT 1
 """
+
+
+def course_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per module and presentation: registrations, passes (Pass or Distinction),
+    fails and withdrawals, and the pass rate in percent of registrations.
+
+    Results compare exactly as stored; rows with another or no result count only
+    as registrations.
+    """
+    info = _t(spark, folder, "student_info")
+    r = F.col("final_result")
+    agg = info.groupBy(*ops.COURSE).agg(
+        F.count(F.lit(1)).alias("registrations"),
+        F.count_if(r.isin("Pass", "Distinction")).alias("passed"),
+        F.count_if(r == "Fail").alias("failed"),
+        F.count_if(r == "Withdrawn").alias("withdrawn"))
+    return agg.withColumn("pass_rate", F.round(F.col("passed") * F.lit(100.0) / F.col("registrations"), 2))
+
+
+COURSE_OUTCOMES_SQL = """
+SELECT code_module, code_presentation, count(*) AS registrations,
+       count(*) FILTER (WHERE final_result IN ('Pass', 'Distinction')) AS passed,
+       count(*) FILTER (WHERE final_result = 'Fail') AS failed,
+       count(*) FILTER (WHERE final_result = 'Withdrawn') AS withdrawn,
+       round(count(*) FILTER (WHERE final_result IN ('Pass', 'Distinction')) * 100.0 / count(*), 2) AS pass_rate
+FROM student_info GROUP BY 1, 2
+"""
