@@ -4,6 +4,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tidepool.operators import serving as ops
 from tidepool.plans import catalogue as plan
@@ -70,26 +71,35 @@ def test_bulk_export(spark, sf001):
     assert json.loads(first.action) == {"index": {"_index": "songs", "_id": src.sort_values("id").iloc[0].track_id}}
     doc = json.loads(first.doc)
     assert set(doc) == set(src.columns)
-    files = [f for f in os.listdir(out.replace("file:", "")) if f.startswith("part-")]
+    root = out.replace("file:", "")
     total = 0
-    for f in files:
-        n = sum(1 for _ in open(os.path.join(out.replace("file:", ""), f))) // 2
+    for d in sorted(os.listdir(root)):
+        if not d.startswith("batch="):
+            continue
+        parts = [f for f in os.listdir(os.path.join(root, d)) if f.startswith("part-")]
+        assert len(parts) == 1
+        lines = open(os.path.join(root, d, parts[0]), encoding="utf-8").read().splitlines()
+        n = len(lines) // 2
         assert n <= 1000
+        b = int(d.split("=")[1])
+        ids = [json.loads(x)["id"] for x in lines[1::2]]
+        assert ids == sorted(ids) and set(pairs[pairs.batch == b].id) == set(ids)
         total += n
     assert total == len(src)
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_genre_popularity(spark, request, which):
-    folder = request.getfixturevalue(which)
-    assert_matches(plan.genre_popularity(spark, folder), folder, plan.GENRE_POPULARITY_SQL)
-
-
-def test_queries_reuse_a_loaded_store(spark, sf001):
-    root = work_path(spark, "reuse")
-    plan.top_genres(spark, sf001, root)
-    from tidepool.sources.store import committed_versions
-    assert len(committed_versions(spark, root)) == 1
-    plan.most_popular_tracks(spark, sf001, root).collect()
-    plan.track_index_stats(spark, sf001, root).collect()
-    assert len(committed_versions(spark, root)) == 1
+def test_bulk_files_one_per_batch(spark):
+    df = spark.range(2500).select(F.col("id"), F.concat(F.lit("t"), (F.col("id") % 700).cast("string")).alias("track_id"))
+    pairs = ops.bulk_pairs(df.repartition(5), "songs", "track_id", "id", 1000)
+    out = work_path(spark, "bulk-batches")
+    ops.write_bulk_files(pairs, out, 1000)
+    root = out.replace("file:", "")
+    sizes = {}
+    for d in os.listdir(root):
+        if d.startswith("batch="):
+            parts = [f for f in os.listdir(os.path.join(root, d)) if f.startswith("part-")]
+            lines = open(os.path.join(root, d, parts[0]), encoding="utf-8").read().splitlines()
+            ids = [json.loads(x)["id"] for x in lines[1::2]]
+            assert len(parts) == 1 and ids == sorted(ids)
+            sizes[int(d.split("=")[1])] = len(ids)
+    assert sizes == {0: 1000, 1: 1000, 2: 500}

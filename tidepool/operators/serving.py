@@ -67,11 +67,13 @@ def bulk_pairs(df: DataFrame, index: str, key: str | None, order_by: str, batch_
 
 
 def write_bulk_files(pairs: DataFrame, path: str, batch_rows: int = 1000) -> None:
-    """Write the pairs as newline-delimited action and document lines, at most
-    ``batch_rows`` rows (twice as many lines) per file, files in row order."""
-    lines = pairs.select(F.concat_ws("\n", "action", "doc").alias("value"), "_row")
-    (lines.repartitionByRange(F.col("_row")).sortWithinPartitions("_row").select("value")
-     .write.mode("overwrite").option("maxRecordsPerFile", batch_rows).text(path))
+    """Write the pairs as newline-delimited action and document lines, one file per
+    batch (at most ``batch_rows`` rows, twice as many lines) under ``batch=<n>``,
+    rows in order inside each file.  Each batch is bounded, so grouping by batch
+    never gathers more than ``batch_rows`` rows in one place."""
+    lines = pairs.select(F.concat_ws("\n", "action", "doc").alias("value"), "batch", "_row")
+    (lines.repartition("batch").sortWithinPartitions("batch", "_row").select("value", "batch")
+     .write.mode("overwrite").partitionBy("batch").option("maxRecordsPerFile", batch_rows).text(path))
 
 
 def key_value_items(df: DataFrame, store: str, key: str, group_cols: list[str], order: list[Column],
