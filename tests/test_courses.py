@@ -68,3 +68,23 @@ def test_correlation_perfect(spark):
     s = spark.createDataFrame([(1, i, float(i)) for i in (1, 2, 3)] + [(2, i, 2.0 * i) for i in (1, 2, 3)],
                               "id_assessment long, id_student long, score double")
     assert ops.course_correlation(spark, a, s).collect()[0].correlation == 1.0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_subquery_form_equals_join_form(spark, request, which):
+    folder = request.getfixturevalue(which)
+    joined = sorted(tuple(r) for r in plan.above_module_average(spark, folder).select("id_student", "score").collect())
+    sub = sorted(tuple(r) for r in plan.above_module_average_subquery(spark, folder).collect())
+    assert joined == sub
+
+
+def test_registration_multiplicity(spark):
+    scores = spark.createDataFrame([(1, 1, 90.0), (1, 1, None), (2, 2, 10.0)],
+                                   "id_assessment long, id_student long, score double")
+    regs = spark.createDataFrame([(1, "A", "P1"), (1, "A", "P2"), (1, "B", "P1"), (2, "B", "P1")],
+                                 "id_student long, code_module string, code_presentation string")
+    got = {(r.code_module, r.code_presentation): r.avg_score
+           for r in ops.mean_over_registrations(scores, regs, ops.COURSE).collect()}
+    assert got == {("A", "P1"): 90.0, ("A", "P2"): 90.0, ("B", "P1"): 50.0}
+    above = sorted(tuple(r) for r in ops.above_group_average(scores, regs).collect())
+    assert above == [(1, "B", 90.0, 50.0)]
