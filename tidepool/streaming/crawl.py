@@ -39,10 +39,13 @@ def _frontier_batch(spark: SparkSession, pages: DataFrame, root: str, host: str)
                              F.col("fetched_at").alias("logged_at"))
         append_batch(log, f"{root}/fetch_log", bid)
         links = page_ops.article_links(page_ops.extract_links(fetched, host), host)
-        seen = spark.read.parquet(f"{root}/accepted").select("url")
-        nxt = (links.select(F.col("link").alias("url"), F.col("url").alias("source_url"))
-               .join(seen, "url", "left_anti")
-               .groupBy("url").agg(F.min("source_url").alias("source_url")))
+        found = (links.select(F.col("link").alias("url"), F.col("url").alias("source_url"))
+                 .groupBy("url").agg(F.min("source_url").alias("source_url")))
+        # Only accepted URLs among this batch's links matter: the semi-join keeps the
+        # small side as the build side, so the growing accepted log is scanned, not
+        # shuffled.
+        seen = spark.read.parquet(f"{root}/accepted").select("url").join(found.select("url"), "url", "left_semi")
+        nxt = found.join(seen, "url", "left_anti")
         append_batch(nxt, f"{root}/emitted", bid)
         emitted = spark.read.parquet(f"{root}/emitted").where(F.col("batch_id") == bid)
         (emitted.select(F.xxhash64("url").alias("msg_id"), F.lit("fetcher_queue").alias("queue"),
