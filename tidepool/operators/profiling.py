@@ -225,7 +225,7 @@ def box_stats(long: DataFrame, keys: list[str], value: str = "x") -> DataFrame:
     for k in keys:
         e = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
         cond = e if cond is None else cond & e
-    j = counts.join(F.broadcast(fences), cond).select(
+    j = counts.join(fences, cond).select(
         *keys, F.col(value).alias("_x"), "_cnt", "n", "q1", "median", "q3", "_flo", "_fhi")
     x = F.col("_x")
     return (j.groupBy(*keys, "n", "q1", "median", "q3")
