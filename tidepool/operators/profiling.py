@@ -34,12 +34,15 @@ def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42, n: int = 1
 
 
 def category_distribution(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count and percent of all rows per value of each column; NULL is a value."""
+    """Count and percent of all rows per value of each column; NULL is a value.
+
+    The row total is a scalar subquery, so no window gathers a column's values.
+    """
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("p")).select("p.*")
     counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy("column_name"))
+    total = df.agg(F.count(F.lit(1))).scalar()
     return counts.withColumn("percentage", F.round(F.try_divide(F.col("count") * F.lit(100.0), total), 2))
 
 
@@ -269,10 +272,16 @@ def positive_rate(df: DataFrame, flag: Column) -> DataFrame:
 
 
 def ranked_group_mean(df: DataFrame, key: str, col: str, name: str) -> DataFrame:
-    """Group means, highest first, numbered from 1 (ties by key)."""
+    """Group means, highest first, numbered from 1 (ties by key).
+
+    Ranks come from the range-partitioned row index, so many groups never meet in
+    one task.
+    """
+    from tidepool.operators.relational import with_row_index
+
     means = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.avg(col).alias(name))
-    w = Window.orderBy(F.col(name).desc(), F.col(key))
-    return means.select(F.row_number().over(w).alias("rank"), key, name)
+    ranked = with_row_index(means, [F.col(name).desc(), F.col(key).asc()], "_idx")
+    return ranked.select((F.col("_idx") + 1).cast("int").alias("rank"), key, name)
 
 
 def mean_std_band(df: DataFrame, col: str):
