@@ -145,3 +145,13 @@ def test_metadata_job_appends(spark, sf001):
     plan.page_metadata_job(spark, sf001, table, processed_at="t2").count()
     stored = spark.read.parquet(table)
     assert stored.count() == 2 * n and dict(stored.dtypes)["categories"] == "string"
+
+
+def test_archive_files_round_trip(spark, sf001):
+    base = work_path(spark, "files").replace("file:", "")
+    manifest = plan.page_archive_files(spark, sf001, f"{base}/archive").toPandas()
+    archive = plan.page_archive(spark, sf001).toPandas()
+    assert sorted(manifest.file_name) == sorted(archive.file_name)
+    out = plan.page_text_export_files(spark, f"{base}/archive", f"{base}/export").toPandas()
+    want = plan.page_text_export(spark, sf001).toPandas()
+    assert sorted(zip(out.out_name, out["bytes"])) == sorted(zip(want.out_name, want["bytes"]))

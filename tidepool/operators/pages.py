@@ -113,33 +113,47 @@ def _local_or_uri(path: str):
     return pafs.LocalFileSystem(), path
 
 
-def export_text_files(archive: DataFrame, out_dir: str) -> DataFrame:
-    """Write each archived page unchanged to ``<out_dir>/<name>.txt`` in parallel.
+def write_files(df: DataFrame, name: str, content: str, out_dir: str) -> DataFrame:
+    """Write each row's ``content`` as UTF-8 text to ``<out_dir>/<name>`` in parallel.
 
-    Returns the manifest of written files (out_name, bytes); a page that cannot be
-    written is skipped.
+    Returns the manifest (name, bytes) of written files; a row that cannot be
+    written is skipped.  Rewriting the same rows replaces the same files.
     """
-    ship_package(archive.sparkSession)
-    named = archive.select(export_file_name(F.col("file_name")).alias("out_name"), "file_name", "html")
-    unique = keep_last(named, ["out_name"], ["file_name"]).select("out_name", "html")
-    schema = StructType([StructField("out_name", StringType()), StructField("bytes", LongType())])
+    ship_package(df.sparkSession)
+    schema = StructType([StructField(name, StringType()), StructField("bytes", LongType())])
 
     def write(batches):
         fs, root = _local_or_uri(out_dir)
         fs.create_dir(root, recursive=True)
         for pdf in batches:
             names, sizes = [], []
-            for name, html in zip(pdf["out_name"], pdf["html"]):
-                if html is None:
+            for n, text in zip(pdf[name], pdf[content]):
+                if text is None or n is None:
                     continue
-                data = html.encode("utf-8")
+                data = text.encode("utf-8")
                 try:
-                    with fs.open_output_stream(os.path.join(root, name)) as f:
+                    with fs.open_output_stream(os.path.join(root, n)) as f:
                         f.write(data)
                 except OSError:
                     continue
-                names.append(name)
+                names.append(n)
                 sizes.append(len(data))
-            yield pd.DataFrame({"out_name": names, "bytes": pd.Series(sizes, dtype="int64")})
+            yield pd.DataFrame({name: pd.Series(names, dtype=object), "bytes": pd.Series(sizes, dtype="int64")})
+
+    return df.select(name, content).mapInPandas(write, schema)
+
+
+def export_text_files(archive: DataFrame, out_dir: str) -> DataFrame:
+    """Write each archived page unchanged to ``<out_dir>/<name>.txt`` in parallel.
+
+    ``archive`` holds (file_name, html); returns the manifest (out_name, bytes).
+    """
+    named = archive.select(export_file_name(F.col("file_name")).alias("out_name"), "file_name", "html")
+    unique = keep_last(named, ["out_name"], ["file_name"]).select("out_name", "html")
+    return write_files(unique, "out_name", "html", out_dir)
+
 
-    return unique.mapInPandas(write, schema)
+def archive_files(pages: DataFrame, out_dir: str) -> DataFrame:
+    """Store each page as its own HTML file named from its URL (latest fetch wins);
+    returns the manifest (file_name, bytes)."""
+    return write_files(archive_rows(pages), "file_name", "html", out_dir)

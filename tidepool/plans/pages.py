@@ -86,6 +86,26 @@ def page_text_export(spark: SparkSession, folder: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/_manifest")
 
 
+def page_text_export_files(spark: SparkSession, archive_dir: str, out_dir: str) -> DataFrame:
+    """Export from an archive stored as one HTML file per page: every ``*.html`` file
+    of the folder is read whole and copied to a text file named after it.  Files
+    that cannot be read are skipped.  Returns the manifest (out_name, bytes)."""
+    from tidepool.sources.files import read_documents
+
+    docs = read_documents(spark, archive_dir, "*.html")
+    archive = docs.select("file_name", F.col("content").alias("html"))
+    manifest = ops.export_text_files(archive, f"{out_dir}/files")
+    manifest.write.mode("overwrite").parquet(f"{out_dir}/_manifest")
+    return spark.read.parquet(f"{out_dir}/_manifest")
+
+
+def page_archive_files(spark: SparkSession, folder: str, archive_dir: str) -> DataFrame:
+    """Store each fetched page as one HTML file named from its URL; returns the manifest."""
+    manifest = ops.archive_files(_pages(spark, folder), archive_dir)
+    manifest.write.mode("overwrite").parquet(f"{archive_dir}-manifest")
+    return spark.read.parquet(f"{archive_dir}-manifest")
+
+
 def _batch_id(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 

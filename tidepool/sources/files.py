@@ -72,9 +72,16 @@ def read_table_folder(spark: SparkSession, prefix: str, schema: StructType) -> d
     return tables
 
 
-def read_documents(spark: SparkSession, path: str, glob: str = "*.html") -> DataFrame:
-    """One row per matching file of a folder (not recursive), read whole."""
-    df = spark.read.text(path, wholetext=True, pathGlobFilter=glob)
+def read_documents(spark: SparkSession, path: str, glob: str = "*.html", skip_unreadable: bool = True
+                   ) -> DataFrame:
+    """One row per matching file of a folder (not recursive), read whole.
+
+    Files that vanish or cannot be read are skipped instead of failing the job.
+    """
+    reader = spark.read
+    if skip_unreadable:
+        reader = reader.option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
+    df = reader.text(path, wholetext=True, pathGlobFilter=glob)
     return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
 
 
