@@ -142,3 +142,35 @@ def test_exact_quantiles_many_values_one_key(spark):
         want = np.quantile(x, [0.25, 0.5, 0.9])
         assert got[g].n == len(x)
         assert np.allclose([got[g].q1, got[g].m, got[g].q3], want)
+
+
+def _bands(age):
+    if pd.isna(age) or age <= 0:
+        return None
+    return "child" if age <= 12 else "teen" if age <= 18 else "adult" if age <= 60 else "senior"
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_pivot_and_conversion_against_pandas(spark, request, which):
+    folder = request.getfixturevalue(which)
+    bank = _bank_pd(folder)
+    bank["age_band"] = bank.age.map(_bands)
+    piv = (bank.dropna(subset=["age_band", "marital"])
+           .pivot_table(index="age_band", columns="marital", values="balance", aggfunc="mean"))
+    got = {r.age_band: r for r in plan.balance_pivot_by_band(spark, folder).collect()}
+    for band in got:
+        for m in plan.MARITAL:
+            want = piv.loc[band, m] if band in piv.index and m in piv.columns else float("nan")
+            g = got[band][m]
+            assert (g is None and pd.isna(want)) or g == np.round(want, 2)
+    bank["flag"] = (bank.deposit == "yes").astype(int)
+    grp = bank.dropna(subset=["job"]).groupby("job")
+    rate = grp.flag.mean().round(2)
+    calls = grp.campaign.mean().round(2)
+    value = (rate / calls.replace(0, np.nan) * 100).round(4)
+    got = {r.job: r for r in plan.conversion_per_call_effort(spark, folder).collect()}
+    assert set(got) == set(rate.index)
+    for job in got:
+        assert got[job].rate == rate[job] and got[job].n == grp.size()[job]
+        assert (got[job].calls is None and pd.isna(calls[job])) or got[job].calls == calls[job]
+        assert (got[job].value is None and pd.isna(value[job])) or got[job].value == value[job]
