@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
+from tidepool.operators.relational import spread
 from tidepool.session import ship_package
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
@@ -182,7 +183,7 @@ def parse_pages(df: DataFrame, html: str = "html", keep: list[str] | None = None
     """
     ship_package(df.sparkSession)
     keep = keep if keep is not None else [c for c in df.columns if c != html]
-    src = df.select(*keep, html)
+    src = spread(df.select(*keep, html))
     out_schema = StructType([src.schema[c] for c in keep] + PAGE_FIELDS)
     names = [f.name for f in PAGE_FIELDS]
 

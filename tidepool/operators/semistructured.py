@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.columns import utc_day
+from tidepool.operators.relational import spread
 from tidepool.functions.json import iso_instant, kind, number_field, single_json_object, string_field
 
 DAY_FORMAT = "EEEE, dd MMM yyyy"
@@ -14,7 +15,7 @@ DAY_FORMAT = "EEEE, dd MMM yyyy"
 
 def split_json_lines(df: DataFrame, col: str = "message") -> tuple[DataFrame, DataFrame]:
     """(valid, rejected): rows whose text is exactly one JSON object, and the rest."""
-    tagged = df.withColumn("_valid", single_json_object(F.col(col)))
+    tagged = spread(df).withColumn("_valid", single_json_object(F.col(col)))
     return (tagged.where(F.col("_valid")).drop("_valid"), tagged.where(~F.col("_valid")).drop("_valid"))
 
 
@@ -41,7 +42,7 @@ def valid_forecasts(forecasts: DataFrame) -> DataFrame:
     """Successful responses: status 200, one complete JSON object, city name and
     country as strings.  Adds the parsed payload ``_v``, city and country."""
     v = F.try_parse_json(F.col("payload"))
-    p = forecasts.where(F.col("status") == 200).withColumn("_v", v)
+    p = spread(forecasts.where(F.col("status") == 200)).withColumn("_v", v)
     p = p.withColumn("location_name", string_field(F.col("_v"), "$.city.name")) \
          .withColumn("country", string_field(F.col("_v"), "$.city.country"))
     ok = (single_json_object(F.col("payload")) & kind(F.col("_v")).startswith("OBJECT")

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.operators.relational import spread
 from tidepool.session import ship_package
 
 # Maximal runs of characters that are not Unicode white space.
@@ -78,7 +79,7 @@ def char_frequency(docs: DataFrame, text: str = "text") -> DataFrame:
                                 "count": pd.Series(list(c.values()), dtype="int64")})
 
     ship_package(docs.sparkSession)
-    partial = docs.select(text).mapInPandas(count, "ch string, count long")
+    partial = spread(docs.select(text)).mapInPandas(count, "ch string, count long")
     return partial.groupBy("ch").agg(F.sum("count").alias("count"))
 
 
