@@ -16,8 +16,11 @@ import pyarrow.compute as pc
 #: Bytes of text handled at once; bounds the memory of a worker whatever a batch holds.
 BLOCK_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = True
+SPACES = np.zeros(256, dtype=bool)
+SPACES[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = True
+#: Everything in ASCII but letters; with these breaks, words are runs of letters.
+NON_LETTERS = np.arange(256) < 128
+NON_LETTERS[65:91] = NON_LETTERS[97:123] = False
 _BASE = 0x9E3779B97F4A7C17 | 3
 _BYTE = np.random.default_rng(20240607).integers(1, 2**64 - 1, 256, dtype=np.uint64)
 _BYTE_LOWER = _BYTE.copy()
@@ -74,13 +77,13 @@ class Words:
     ``offsets`` are those of the texts.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, breaks: np.ndarray = SPACES):
         buffers = texts.buffers()
         offsets = np.frombuffer(buffers[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
         data = np.frombuffer(buffers[2] or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]
         self.data, self.offsets = data, offsets - offsets[0]
         n = len(data)
-        space = _SPACE[data]
+        space = breaks[data]
         edge = np.ones(n + 1, dtype=bool)
         edge[1:n] = space[:-1]
         edge[self.offsets] = True
@@ -90,12 +93,21 @@ class Words:
         edge[self.offsets] = True
         self.end = np.flatnonzero(edge[1:] & ~space) + 1
         power, inverse = _power_tables(n + 1)
-        total = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum((_BYTE_LOWER if lower else _BYTE)[data] * power[:n], out=total[1:])
-        self.hashes = mix((total[self.end] - total[self.start]) * inverse[self.start])
+        self._sums = np.zeros(n + 1, dtype=np.uint64)
+        np.cumsum((_BYTE_LOWER if lower else _BYTE)[data] * power[:n], out=self._sums[1:])
+        self._inverse = inverse
+        self.hashes = self.span_hashes(self.start, self.end)
         bounds = np.searchsorted(self.start, self.offsets)
         self.first, self.counts = bounds[:-1], np.diff(bounds)
 
+    def span_hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes from ``start`` to before ``end``."""
+        return mix((self._sums[end] - self._sums[start]) * self._inverse[start])
+
+    def text_of(self, positions: np.ndarray) -> np.ndarray:
+        """Which text each byte position is in."""
+        return np.searchsorted(self.offsets, positions, side="right") - 1
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hashes of all runs of ``size`` words within a text, with their first and count.
 
