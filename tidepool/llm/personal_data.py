@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.scratch import map_arrow
+from tidepool.llm.scratch import bounded_sample, map_arrow
 from tidepool.session import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -200,7 +200,7 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_span_model(docs: DataFrame) -> SpanModel:
     """A model from a bounded number of texts, labelled by the known formats."""
-    rows = (map_arrow(docs.select("text").where("text rlike '[0-9]{3}|@'").limit(TRAINING_TEXTS), _examples,
+    rows = (map_arrow(bounded_sample(docs.select("doc_id", "text"), TRAINING_TEXTS).select("text"), _examples,
                       "text string, spans array<array<int>>").limit(TRAINING_STRETCHES).collect())
     model = SpanModel()
     examples = {}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidepool.session import ship_package, work_path
 
@@ -24,8 +25,16 @@ def map_arrow(df: DataFrame, step, schema: str) -> DataFrame:
     return df.mapInArrow(step, schema)
 
 
+def bounded_sample(docs: DataFrame, rows: int) -> DataFrame:
+    """The ``rows`` documents with the smallest hash of their doc_id.
+
+    Only ids are ordered; as their number is bounded, they are broadcast to the texts.
+    """
+    ids = (docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+           .distinct())
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi")
+
+
 def crc_bucket(doc_id, parts: int = 5):
     """crc32 of the id written as text, modulo ``parts``: a fixed fold per document."""
-    from pyspark.sql import functions as F
-
     return F.pmod(F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")), F.lit(parts))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.scratch import saved
+from tidepool.llm.scratch import bounded_sample, saved
 from tidepool.session import read_table
 
 #: kind: pattern, group that must be long enough, its least length
@@ -99,7 +99,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     matches = saved(_matches(keyed.where("text is not null")), "secrets")
     base = matches.where(F.col("kind") < len(FORMATS))
     tokens = matches.where(F.col("kind") == len(FORMATS))
-    ordinary = (docs.select("text").where("text is not null").limit(TRAINING_ROWS)
+    ordinary = (bounded_sample(docs.select("doc_id", "text"), TRAINING_ROWS)
                 .select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0)))).alias("token")))
     random = base.where("kind > 0 or value rlike '[0-9].*[0-9]'").select(F.col("value").alias("token")).distinct()
     model = saved(pair_model(random.limit(20 * TRAINING_ROWS), ordinary), "pairs")
