@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-GROUPS = 64
+GROUPS = 256
 FANOUT = 16
 
 
@@ -47,9 +47,9 @@ class CountTree:
                 near = (3 * least[node] <= 4 * sizes[query]) & (4 * most[node] >= 3 * sizes[query])
                 query, node = query[near], node[near]
                 keep = np.zeros(len(query), dtype=bool)
-                for k in range(0, len(query), 8192):
-                    q, m = query[k:k + 8192], node[k:k + 8192]
-                    keep[k:k + 8192] = may_link(np.minimum(counts[q], top[m]).sum(axis=1), sizes[q], least[m])
+                for k in range(0, len(query), 2048):
+                    q, m = query[k:k + 2048], node[k:k + 2048]
+                    keep[k:k + 2048] = may_link(np.minimum(counts[q], top[m]).sum(axis=1), sizes[q], least[m])
                 query, node = query[keep], node[keep]
                 if depth:
                     below = len(self.levels[depth - 1][0])

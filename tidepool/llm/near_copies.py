@@ -8,7 +8,7 @@ The join is exact and its work follows the corpus, not the square of a group:
    found in no other set has no link and leaves here, which is most of a corpus.
 3. The rest are points of group counts (``count_tree``).  Two linked sets share one of
    their rarest shingles, which brings them to the same meeting place.
-4. In each meeting place all sets are compared with three pivots, which joins dense
+4. In each meeting place all sets are compared with a few pivots, which joins dense
    groups without listing their pairs.  Sets that are still in different components are
    then joined leaf by leaf through an R-tree of their points.
 5. A pair that passes the tree's bound is verified on its real shingles.
@@ -37,7 +37,9 @@ HALVED_FROM = 300
 GATHERED = 1_000_000
 #: Sets in one leaf of a meeting place.
 LEAF = 1024
-PIVOTS = 3
+PIVOTS = 6
+#: Bits of the fixed-size map (16 MB) of the sets that stay after the first step.
+MAP_BITS = 27
 
 _HALF = np.uint64(1 << 63)
 
@@ -53,10 +55,18 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
+def _lower_half(shingles: np.ndarray) -> np.ndarray:
+    return shingles[:np.searchsorted(shingles, _HALF)]
+
+
+def _may_meet_halved(size: int) -> bool:
+    """Whether a set of this size can link with one that is looked up by half of its shingles."""
+    return 4 * size >= 3 * HALVED_FROM
+
+
 def _tested(shingles: np.ndarray) -> np.ndarray:
     """The shingles that every set of similar size is known to report."""
-    halved = 4 * len(shingles) >= 3 * HALVED_FROM
-    return shingles[:np.searchsorted(shingles, _HALF)] if halved else shingles
+    return _lower_half(shingles) if _may_meet_halved(len(shingles)) else shingles
 
 
 def _describe_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,8 +81,13 @@ def _describe_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _report_shingles(parts: int):
-    """Send each shingle, with the set it is from, to the partition of its hash range."""
+    """Send each shingle, with the set it is from, to the partition of its hash range.
+
+    Within a range 32 bits tell shingles apart; the rare pair that they confuse only
+    lets a set stay that could have left.
+    """
     width = np.uint64((1 << 64) // parts + 1)
+    scale = np.uint64(int(width) >> 32) + np.uint64(1)
 
     def packed(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
         keys = np.fromiter(sets, np.int64, len(sets))
@@ -84,8 +99,8 @@ def _report_shingles(parts: int):
         rows = {"part": part.astype(np.int32), "shingles": [], "owners": [], "keys": []}
         for a, b in zip(start, [*start[1:], len(shingles)]):
             own, index = np.unique(owner[a:b], return_inverse=True)
-            rows["shingles"].append(shingles[a:b].tobytes())
-            rows["owners"].append(index.astype(np.uint32).tobytes())
+            rows["shingles"].append((shingles[a:b] % width // scale).astype(np.uint32).tobytes())
+            rows["owners"].append(index.astype(np.uint16).tobytes())
             rows["keys"].append(keys[own].tobytes())
         return pa.record_batch({"part": pa.array(rows.pop("part"))}
                                | {k: pa.array(v, pa.binary()) for k, v in rows.items()})
@@ -96,55 +111,96 @@ def _report_shingles(parts: int):
         for _, texts in text_blocks(batches):
             for s in _shingle_sets(texts):
                 if len(s):
-                    kept = s[:np.searchsorted(s, _HALF)] if len(s) >= HALVED_FROM else s
-                    sets[_set_key(s)] = kept
-                    held += len(kept)
-            if held >= GATHERED:
-                yield packed(sets)
-                sets, held = {}, 0
+                    sets[_set_key(s)] = _lower_half(s) if len(s) >= HALVED_FROM else s
+                    held += len(sets[_set_key(s)])
+                if held >= GATHERED or len(sets) == 1 << 16:
+                    yield packed(sets)
+                    sets, held = {}, 0
         if held:
             yield packed(sets)
 
     return step
 
 
-def _count_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of one hash range: per set, how many of its shingles another set has too."""
-    shingles, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+def _column_arrays(batches: Iterable[pa.RecordBatch], **kinds: type) -> list[list[np.ndarray]]:
+    """The packed arrays of each binary column, row by row; at least one, empty, array each."""
+    out = [[np.zeros(0, kind)] for kind in kinds.values()]
     for batch in batches:
-        for s, o, k in zip(*(batch.column(c).to_pylist() for c in ("shingles", "owners", "keys"))):
-            shingles.append(np.frombuffer(s, np.uint64))
-            keys.append(np.frombuffer(k, np.int64)[np.frombuffer(o, np.uint32)])
-    shingle, key = np.concatenate(shingles), np.concatenate(keys)
-    if not len(shingle):
-        return
-    order = np.argsort(shingle)
-    shingle, key = shingle[order], key[order]
-    start = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
-    several = np.maximum.reduceat(key, start) != np.minimum.reduceat(key, start)
-    found, n = np.unique(key[np.repeat(several, np.diff([*start, len(key)]))], return_counts=True)
-    yield pa.record_batch({"set_key": pa.array(found), "n_shared": pa.array(n.astype(np.int64))})
-
-
-def _build_points(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, texts in text_blocks(batches):
-        sets = _shingle_sets(texts)
+        for found, (name, kind) in zip(out, kinds.items()):
+            found.extend(np.frombuffer(x, kind) for x in batch.column(name).to_pylist())
+    return out
+
+
+def _count_shared(parts: int):
+    """Of one hash range: per set, how many of its shingles another set has too.
+
+    The counts are packed by range of the sets' keys, for ``_sum_shared``.
+    """
+    width = np.uint64((1 << 64) // parts + 1)
+
+    def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles, owners, keys = _column_arrays(batches, shingles=np.uint32, owners=np.uint16, keys=np.int64)
+        shingle, key = np.concatenate(shingles), np.concatenate([k[o] for k, o in zip(keys, owners)])
+        if not len(shingle):
+            return
+        order = np.argsort(shingle)
+        shingle, key = shingle[order], key[order]
+        start = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
+        several = np.maximum.reduceat(key, start) != np.minimum.reduceat(key, start)
+        found, n = np.unique(key[np.repeat(several, np.diff([*start, len(key)]))].view(np.uint64), return_counts=True)
+        part, start = np.unique(found // width, return_index=True)
         yield pa.record_batch({
-            "set_key": rows.column("set_key"),
-            "found_key": pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
-            "size": pa.array([len(s) for s in sets], pa.int64()),
-            "point": pa.array([np.append(count_vector(s), len(s)).astype(np.int32).tobytes() for s in sets],
-                              pa.binary()),
-            "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
-        })
+            "part": pa.array(part.astype(np.int32)),
+            "keys": pa.array([x.tobytes() for x in np.split(found, start[1:])][:len(part)], pa.binary()),
+            "counts": pa.array([x.astype(np.uint32).tobytes() for x in np.split(n, start[1:])][:len(part)], pa.binary())})
+
+    return step
+
+
+def _sum_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keys, counts = _column_arrays(batches, keys=np.int64, counts=np.uint32)
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
+    yield pa.record_batch({"set_key": pa.array(found), "n_shared": pa.array(total)})
+
+
+def _build_points(stays):
+    """Points and shingles of the texts whose set is marked in the broadcast map ``stays``."""
+
+    def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = stays.value
+        for rows, texts in text_blocks(batches):
+            out = []
+            for doc_id, s in zip(rows.column("doc_id").to_pylist(), _shingle_sets(texts)):
+                if len(s):
+                    key = _set_key(s)
+                    bit = key & ((1 << MAP_BITS) - 1)
+                    if marks[bit >> 6] >> np.uint64(bit & 63) & np.uint64(1):
+                        point = np.append(count_vector(s), len(s)).astype(np.int32)
+                        out.append((doc_id, key, point.tobytes(), s.tobytes()))
+            if out:
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(
+                    zip(*out), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                    names=["doc_id", "set_key", "point", "shingles"])
+
+    return step
 
 
 def _list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle; ``half`` tells lists of whole sets from lists of their lower half."""
     for batch in batches:
         for key, s in zip(batch.column("set_key").to_pylist(), batch.column("shingles").to_pylist()):
-            values = np.frombuffer(s, np.int64)
-            yield pa.record_batch({"shingle": pa.array(values), "size": pa.array(np.full(len(values), len(values))),
-                                   "set_key": pa.array(np.full(len(values), key, np.int64))})
+            shingles = np.frombuffer(s, np.uint64)
+            lists = [(False, shingles)] if len(shingles) < HALVED_FROM else []
+            if _may_meet_halved(len(shingles)):
+                lists.append((True, _lower_half(shingles)))
+            for half, listed in lists:
+                n = len(listed)
+                yield pa.record_batch({
+                    "shingle": pa.array(listed.view(np.int64)), "half": pa.array(np.full(n, half)),
+                    "set_key": pa.array(np.full(n, key, np.int64)),
+                    # a link allows a quarter of the set to be missing
+                    "needed": pa.array(np.full(n, len(shingles) // 4 + 1 - n, np.int32))})
 
 
 def _points_of(column: pa.Array) -> np.ndarray:
@@ -207,36 +263,46 @@ def _linkable(docs: DataFrame, sets: DataFrame) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     reports = map_arrow(docs.select("text"), _report_shingles(parts),
                         "part int, shingles binary, owners binary, keys binary")
-    shared = (map_arrow(reports.repartitionById(parts, "part").drop("part"), _count_shared,
-                        "set_key long, n_shared long")
-              .groupBy("set_key").agg(F.sum("n_shared").alias("n_shared")))
+    counts = map_arrow(reports.repartitionById(parts, "part").drop("part"), _count_shared(parts),
+                       "part int, keys binary, counts binary")
+    shared = map_arrow(counts.repartitionById(parts, "part").drop("part"), _sum_shared, "set_key long, n_shared long")
     chosen = (sets.where("set_key is not null and doc_id is not null").groupBy("set_key")
               .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.max("n_tested").alias("n_tested"))
               .join(shared, "set_key").where("4 * (n_tested - n_shared) <= n").select("set_key", "doc_id"))
-    texts = docs.select("doc_id", "text").join(saved(chosen, "linkable"), "doc_id")
-    return saved(map_arrow(texts.select("set_key", "text"), _build_points,
-                           "set_key long, found_key long, size long, point binary, shingles binary")
-                 .where("set_key = found_key").drop("found_key").dropDuplicates(["set_key"]), "points")
+    chosen = saved(chosen, "linkable")
+    found = map_arrow(docs, _build_points(_marked(chosen)), "doc_id long, set_key long, point binary, shingles binary")
+    return saved(found.join(chosen, ["doc_id", "set_key"], "left_semi").dropDuplicates(["set_key"]), "points")
+
+
+def _marked(chosen: DataFrame):
+    """Broadcast map with one bit set for each chosen set; its size is fixed by MAP_BITS."""
+    bit = F.col("set_key").bitwiseAND(F.lit((1 << MAP_BITS) - 1))
+    words = (chosen.groupBy(F.shiftright(bit, 6).cast("int").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(set_key & 63 as int))")).alias("bits")).toArrow())
+    marks = np.zeros(1 << (MAP_BITS - 6), np.uint64)
+    marks[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
+    return chosen.sparkSession.sparkContext.broadcast(marks)
 
 
 def _meeting_places(points: DataFrame) -> DataFrame:
-    """(shingle, set_key): each set under the rarest of its shingles, by pigeonhole enough
-    of them that two linked sets have one in common."""
-    listed = map_arrow(points.select("set_key", "shingles"), _list_shingles, "shingle long, size long, set_key long")
-    frequency = listed.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    of_set = Window.partitionBy("set_key")
-    return saved(listed.join(frequency, "shingle")
+    """(shingle, half, set_key): each set under the rarest of its shingles, by pigeonhole
+    enough of them that two linked sets have one in common."""
+    listed = map_arrow(points.select("set_key", "shingles"), _list_shingles,
+                       "shingle long, half boolean, set_key long, needed int")
+    frequency = listed.groupBy("shingle", "half").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
+    of_set = Window.partitionBy("set_key", "half")
+    return saved(listed.join(frequency, ["shingle", "half"])
                  .withColumn("n_common", F.count("*").over(of_set))
                  .withColumn("rank", F.row_number().over(of_set.orderBy("n_sets", "shingle")))
-                 .where("rank <= floor(size / 4) + 1 - (size - n_common)")
-                 .select("shingle", "set_key"), "places")
+                 .where("rank <= needed + n_common")
+                 .select(F.xxhash64("shingle", "half").alias("place"), "set_key"), "places")
 
 
 def _pivot_pairs(places: DataFrame) -> DataFrame:
-    pivots = places.groupBy("shingle").agg(
+    pivots = places.groupBy("place").agg(
         F.count("*").alias("n"),
         F.array(*(F.min_by("set_key", F.xxhash64("set_key", F.lit(i))) for i in range(PIVOTS))).alias("pivots"))
-    return (places.join(pivots.where("n > 1"), "shingle")
+    return (places.join(pivots.where("n > 1"), "place")
             .select(F.col("set_key").alias("a"), F.explode(F.array_distinct("pivots")).alias("b")))
 
 
@@ -244,23 +310,23 @@ def _leaf_pairs(places: DataFrame, components: DataFrame, points: DataFrame) ->
     """Pairs of sets that meet and are in different components, if the R-tree lets them pass."""
     placed = (places.join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
               .withColumn("component", F.coalesce("component", "set_key")))
-    open_places = (placed.groupBy("shingle")
+    open_places = (placed.groupBy("place")
                    .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
                         F.min_by("component", F.xxhash64("set_key")).alias("main"),
                         F.bit_xor(F.xxhash64("set_key")).alias("members"))
                    .where(f"low <> high and n > {PIVOTS - 1}")
-                   .groupBy("members", "n").agg(F.min(F.struct("shingle", "main")).alias("place"))
-                   .select("place.*", "n"))
-    leaves = (placed.join(open_places, "shingle")
+                   .groupBy("members", "n").agg(F.min(F.struct("place", "main")).alias("one"))
+                   .select("one.*", "n"))
+    leaves = (placed.join(open_places, "place")
               .withColumn("aside", F.col("component") != F.col("main"))
               .withColumn("leaf", F.pmod(F.xxhash64("set_key"), F.ceil(F.col("n") / LEAF)))
               .join(points.select("set_key", "point"), "set_key")
-              .groupBy("shingle", "aside", "leaf")
+              .groupBy("place", "aside", "leaf")
               .agg(F.collect_list(F.struct("set_key", "component", "point")).alias("members")))
     leaves = saved(leaves, "leaves")
-    left = leaves.where("aside").select("shingle", F.col("leaf").alias("l"), F.col("members").alias("left"))
-    right = leaves.select("shingle", F.col("leaf").alias("r"), "aside", F.col("members").alias("right"))
-    return map_arrow(left.join(right, "shingle").where("not aside or l <= r").select("left", "right"),
+    left = leaves.where("aside").select("place", F.col("leaf").alias("l"), F.col("members").alias("left"))
+    right = leaves.select("place", F.col("leaf").alias("r"), "aside", F.col("members").alias("right"))
+    return map_arrow(left.join(right, "place").where("not aside or l <= r").select("left", "right"),
                      _join_leaves, "a long, b long")
 
 
