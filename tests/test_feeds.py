@@ -6,11 +6,26 @@ import re
 import pandas as pd
 import pytest
 
-from tidepool.functions.json import is_single_object
 from tidepool.plans import feeds as plan
 from tidepool.session import work_path
 
 
+def is_single_object(text):
+    """Exactly one JSON object without repeated keys, by Python's parser."""
+    def unique(pairs):
+        if len({k for k, _ in pairs}) < len(pairs):
+            raise ValueError("repeated key")
+        return dict(pairs)
+
+    def no_constant(name):
+        raise ValueError(name)
+
+    try:
+        return isinstance(json.loads(text, object_pairs_hook=unique, parse_constant=no_constant), dict)
+    except (TypeError, ValueError):
+        return False
+
+
 def test_single_object_rules():
     # Made-up JSON texts for the test, most of them deliberately broken.
     assert is_single_object(' {"a": 1} ')

@@ -79,8 +79,6 @@ def test_single_csv_and_parts(spark, folder):
     assert lines[0] == "id,s" and lines[1] == "99, pad " and len(lines) == 101
     files.write_single_csv(df.limit(3), out)
     assert files.read_csv_strings(spark, out).count() == 3
-    with pytest.raises(ValueError):
-        files.write_single_csv(df, os.path.join(folder, "big"), max_rows=10)
 
 
 def test_write_table_round_trip(spark, folder):

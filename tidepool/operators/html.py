@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
-from tidepool.operators.relational import spread
 from tidepool.session import ship_package
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
         "track", "wbr"}
+# A paragraph left open ends where one of these begins.
+ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2",
+                  "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
 CONTENT_ID = "mw-content-text"
 CATLINKS_ID = "mw-normal-catlinks"
 # Elements whose text is left out of the content text.
@@ -46,6 +48,7 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.content_id, self.catlinks_id = content_id, catlinks_id
         self.stack = [_Frame("#root")]
+        self.open_paragraphs = 0
         self.title_parts = None
         self.title_done = False
         self.canonical = None          # None: no canonical link; False: one without href
@@ -74,13 +77,13 @@ class PageParser(HTMLParser):
         anchor = top.anchor
         if tag == "a":
             if top.anchor is not None:
-                self._close_to("a")
+                self._end_anchor()
                 top = self.stack[-1]
             self.anchors.append((a.get("href"), a.get("hreflang"), a.get("title")))
             anchor = len(self.anchors) - 1
             if top.catlinks:
                 self._cat_parts[anchor] = []
-        if tag == "p" and any(f.tag == "p" for f in self.stack[-3:]):
+        if tag in ENDS_PARAGRAPH and self.open_paragraphs:
             self._close_to("p")
             top = self.stack[-1]
         if void:
@@ -94,6 +97,7 @@ class PageParser(HTMLParser):
         is_title = tag == "title" and not self.title_done and self.title_parts is None
         if is_title:
             self.title_parts = []
+        self.open_paragraphs += tag == "p"
         self.stack.append(_Frame(tag, content=content, catlinks=catlinks,
                                  skip_content=top.skip_content or tag in CONTENT_SKIP,
                                  skip_doc=top.skip_doc or tag in DOCUMENT_SKIP,
@@ -103,14 +107,29 @@ class PageParser(HTMLParser):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 for f in self.stack[i:]:
+                    self.open_paragraphs -= f.tag == "p"
                     if f.title:
                         self.title_done = True
                 del self.stack[i:]
                 return True
         return False
 
+    def _end_anchor(self):
+        """End the open link alone; elements opened inside it stay open."""
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag == "a":
+                self.stack[i].tag = "#ended"
+                for f in self.stack[i:]:
+                    f.anchor = None
+                if i == len(self.stack) - 1:
+                    self.stack.pop()
+                return
+
     def handle_endtag(self, tag):
-        self._close_to(tag)
+        if tag == "a":
+            self._end_anchor()
+        else:
+            self._close_to(tag)
 
     def handle_data(self, data):
         top = self.stack[-1]
@@ -183,7 +202,7 @@ def parse_pages(df: DataFrame, html: str = "html", keep: list[str] | None = None
     """
     ship_package(df.sparkSession)
     keep = keep if keep is not None else [c for c in df.columns if c != html]
-    src = spread(df.select(*keep, html))
+    src = df.select(*keep, html)
     out_schema = StructType([src.schema[c] for c in keep] + PAGE_FIELDS)
     names = [f.name for f in PAGE_FIELDS]
 

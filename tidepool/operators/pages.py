@@ -15,6 +15,7 @@ from tidepool.functions.urls import (absolute_root_relative, archive_file_name,
 from tidepool.operators.html import anchors, parse_pages
 from tidepool.operators.relational import keep_last
 from tidepool.operators.text import WORD_TOKEN
+from tidepool.sources.fs import qualified
 from tidepool.session import ship_package
 
 
@@ -116,10 +117,11 @@ def _local_or_uri(path: str):
 def write_files(df: DataFrame, name: str, content: str, out_dir: str) -> DataFrame:
     """Write each row's ``content`` as UTF-8 text to ``<out_dir>/<name>`` in parallel.
 
-    Returns the manifest (name, bytes) of written files; a row that cannot be
-    written is skipped.  Rewriting the same rows replaces the same files.
+    Returns the manifest (name, bytes) of written files; a failed write
+    fails the job.  Rewriting the same rows replaces the same files.
     """
     ship_package(df.sparkSession)
+    out_dir = qualified(df.sparkSession, out_dir)
     schema = StructType([StructField(name, StringType()), StructField("bytes", LongType())])
 
     def write(batches):
@@ -131,11 +133,8 @@ def write_files(df: DataFrame, name: str, content: str, out_dir: str) -> DataFra
                 if text is None or n is None:
                     continue
                 data = text.encode("utf-8")
-                try:
-                    with fs.open_output_stream(os.path.join(root, n)) as f:
-                        f.write(data)
-                except OSError:
-                    continue
+                with fs.open_output_stream(os.path.join(root, n)) as f:
+                    f.write(data)
                 names.append(n)
                 sizes.append(len(data))
             yield pd.DataFrame({name: pd.Series(names, dtype=object), "bytes": pd.Series(sizes, dtype="int64")})

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import checkpoint_root
+
 from tidepool.functions.columns import round_half_even
 
 
@@ -175,9 +177,11 @@ def running_counts(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
     gives the offsets of earlier partitions.  No key's values meet in one task.
     """
     spark = counts.sparkSession
-    n_parts = max(1, spark.sparkContext.defaultParallelism)
+    checkpoint_root(spark)
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # written once, so that every later read sees the same borders
     ranged = (counts.repartitionByRange(n_parts, *keys, value)
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
     local = ranged.withColumn("_lcum", F.sum("_cnt").over(
         Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)))
     totals = local.groupBy("_pid", *keys).agg(F.sum("_cnt").alias("_t"))
@@ -238,12 +242,18 @@ def box_stats(long: DataFrame, keys: list[str], value: str = "x") -> DataFrame:
                             F.lit(0)).alias("outliers")))
 
 
+def correlation(a: Column, b: Column) -> Column:
+    """Pearson correlation over rows with both values; NULL if either does not vary."""
+    x, y = a.cast("double"), b.cast("double")
+    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present."""
     aggs = []
     for i, a in enumerate(cols):
         for b in cols[i:]:
-            aggs.append(F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}"))
+            aggs.append(correlation(F.col(a), F.col(b)).alias(f"{a}__{b}"))
     wide = df.agg(*aggs)
     rows = []
     for i, a in enumerate(cols):
@@ -256,8 +266,8 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
 def target_correlation(df: DataFrame, cols: list[str], target: Column, target_name: str) -> DataFrame:
     """Correlation of each column (and the target itself) with a 0/1 target, ranked."""
     t = target.cast("double")
-    wide = df.agg(*[F.corr(F.col(c).cast("double"), t).alias(c) for c in cols],
-                  F.corr(t, t).alias(target_name))
+    wide = df.agg(*[correlation(F.col(c), t).alias(c) for c in cols],
+                  correlation(t, t).alias(target_name))
     long = _inline(wide, [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("corr"))
                           for c in cols + [target_name]])
     w = Window.orderBy(F.col("corr").desc_nulls_last(), F.col("column_name"))

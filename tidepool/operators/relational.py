@@ -68,7 +68,7 @@ def with_row_index(df: DataFrame, order: list[Column], name: str = "idx") -> Dat
     stays stable however often the result is read.
     """
     checkpoint_root(df.sparkSession)
-    n_parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     mono = F.monotonically_increasing_id()
     local = (ranged.withColumn("_pid", F.spark_partition_id())
@@ -146,19 +146,3 @@ def group_summary(df: DataFrame, key: list[str], spec: dict[str, list[str]], pla
                 e = round_half_even(e, places)
             aggs.append(e.alias(f"{c}_{s}"))
     return src.groupBy(*key).agg(*aggs)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before a CPU-heavy Python step.
-
-    A small table stored as one file arrives as one partition, so an Arrow step on
-    it would run in one task.  When a batch input has fewer partitions than the
-    cluster has cores, rows are redistributed round-robin; inputs that already
-    have enough partitions (the usual case for large tables) are left alone.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -10,7 +10,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.relational import spread
 from tidepool.session import ship_package
 
 # Maximal runs of characters that are not Unicode white space.
@@ -28,9 +27,8 @@ def whitespace_tokens(text: Column) -> Column:
 def word_count(docs: DataFrame, text: str = "text") -> DataFrame:
     """Lower-cased whitespace tokens with punctuation attached, counted.
 
-    Tokenising is CPU-bound, so a corpus arriving in few partitions is spread first.
     """
-    return (spread(docs.select(text)).select(F.explode(whitespace_tokens(F.col(text))).alias("word"))
+    return (docs.select(text).select(F.explode(whitespace_tokens(F.col(text))).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
@@ -54,14 +52,14 @@ def merge_counts(lines: DataFrame, line: str = "line") -> DataFrame:
 def count_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The map step as lines: per document one 'word<TAB>count' line per distinct
     whitespace token."""
-    per_doc = (spread(docs.select(doc_id, text)).select(doc_id, F.explode(whitespace_tokens(F.col(text))).alias("w"))
+    per_doc = (docs.select(doc_id, text).select(doc_id, F.explode(whitespace_tokens(F.col(text))).alias("w"))
                .groupBy(doc_id, "w").agg(F.count(F.lit(1)).alias("c")))
     return per_doc.select(F.concat_ws("\t", "w", F.col("c").cast("string")).alias("line"))
 
 
 def token_counts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Number of word tokens per document; NULL text gives NULL."""
-    return spread(docs.select(key, text)).select(
+    return docs.select(key, text).select(
         key, F.regexp_count(F.col(text), F.lit(WORD_TOKEN)).cast("long").alias("n_tokens"))
 
 
@@ -83,7 +81,7 @@ def char_frequency(docs: DataFrame, text: str = "text") -> DataFrame:
                                 "count": pd.Series(list(c.values()), dtype="int64")})
 
     ship_package(docs.sparkSession)
-    partial = spread(docs.select(text)).mapInPandas(count, "ch string, count long")
+    partial = docs.select(text).mapInPandas(count, "ch string, count long")
     return partial.groupBy("ch").agg(F.sum("count").alias("count"))
 
 

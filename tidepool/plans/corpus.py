@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import text as ops
-from tidepool.operators.relational import spread
 from tidepool.session import read_table
 
 log = logging.getLogger(__name__)
@@ -27,7 +26,7 @@ def char_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_parentheses_check(spark: SparkSession, folder: str) -> DataFrame:
-    docs = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return docs.select("doc_id", ops.balanced_parentheses(F.col("text")).alias("balanced"))
 
 

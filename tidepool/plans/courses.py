@@ -129,9 +129,8 @@ COURSE_SCORE_CORRELATION_SQL = f"""
 SELECT code_module, code_presentation,
        round(avg(weighted_score), 2) AS avg_assessment_score,
        round(avg(exam_score), 2) AS avg_exam_score,
-       round(CASE WHEN stddev_pop(weighted_score) * stddev_pop(exam_score) = 0 THEN NULL
-             ELSE (avg(weighted_score * exam_score) - avg(weighted_score) * avg(exam_score))
-                  / (stddev_pop(weighted_score) * stddev_pop(exam_score)) END, 3) AS correlation
+       round(covar_pop(exam_score, weighted_score)
+             / nullif(stddev_pop(exam_score) * stddev_pop(weighted_score), 0), 3) AS correlation
 FROM ({COURSE_SCORES_SQL}) GROUP BY 1, 2 ORDER BY 1, 2
 """
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from tidepool.operators import graph
 from tidepool.operators import pages as page_ops
 from tidepool.operators.queue import decode_urls, parser_stage
 from tidepool.session import read_table, table_path, work_path
+from tidepool.sources import fs
 from tidepool.sources.files import append_batch
 
 
@@ -56,7 +55,7 @@ def parser_stage_filter(spark: SparkSession, folder: str, host: str = DEFAULT_HO
     published as its own message on the filter queue."""
     kept = parse_links(read_table(spark, folder, "crawl_messages"), host)
     publish_urls(kept, filter_queue or work_path(spark, "filter-queue"),
-                 batch_id=_batch_id(table_path(folder, "crawl_messages"), "parser_queue"))
+                 batch_id=fs.delivery_id(spark, table_path(folder, "crawl_messages")))
     return kept
 
 
@@ -68,7 +67,3 @@ def parse_links(messages: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
 def publish_urls(urls: DataFrame, queue_path: str, batch_id: str) -> None:
     """Durably append one message per URL to a queue folder, once per batch."""
     append_batch(urls.select("msg_id", F.col("url").alias("body")), queue_path, batch_id)
-
-
-def _batch_id(*parts: str) -> str:
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]

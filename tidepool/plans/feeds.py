@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import semistructured as ops
 from tidepool.session import read_table, table_path, work_path
+from tidepool.sources import fs
 from tidepool.sources.files import append_batch
 
 
-def _batch_id(*parts: str) -> str:
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
 def log_json_ingest(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
     """Decode JSON log lines into typed fields; lines that are not exactly one JSON
     object go to the reject table with their receipt time, host and raw text."""
     logs = read_table(spark, folder, "app_logs")
     valid, rejected = ops.split_json_lines(logs)
     append_batch(rejected.select("received_at", "host", "message"), rejects or work_path(spark, "log-rejects"),
-                 _batch_id(table_path(folder, "app_logs")))
+                 fs.delivery_id(spark, table_path(folder, "app_logs")))
     return ops.log_fields(valid)
 
 
@@ -35,7 +30,7 @@ def search_history_append(spark: SparkSession, folder: str, history: str | None
     own batch instead of appending it twice.  Returns the whole history."""
     rows = ops.search_history_rows(read_table(spark, folder, "forecasts"))
     history = history or work_path(spark, "search-history")
-    append_batch(rows, history, batch_id or _batch_id(table_path(folder, "forecasts")))
+    append_batch(rows, history, batch_id or fs.delivery_id(spark, table_path(folder, "forecasts")))
     return spark.read.parquet(history).select("request_id", "location", "country", "date_searched")
 
 

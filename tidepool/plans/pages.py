@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.urls import DEFAULT_HOST, archive_file_name
 from tidepool.operators import pages as ops
 from tidepool.session import read_table, table_path, work_path
+from tidepool.sources import fs
 from tidepool.sources.files import append_batch, write_jdbc
 from tidepool.sources.store import upsert_by_key
 
@@ -106,10 +105,6 @@ def page_archive_files(spark: SparkSession, folder: str, archive_dir: str) -> Da
     return spark.read.parquet(f"{archive_dir}-manifest")
 
 
-def _batch_id(*parts: str) -> str:
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
 def fetch_log_append(spark: SparkSession, folder: str, log: str | None = None,
                      batch_id: str | None = None) -> DataFrame:
     """Append one time-stamped record per stored fetch to the fetch log.
@@ -121,7 +116,7 @@ def fetch_log_append(spark: SparkSession, folder: str, log: str | None = None,
     rows = pages.select("url", F.concat(F.lit("pages/"), archive_file_name(F.col("url"))).alias("file_path"),
                         F.col("fetched_at").alias("logged_at"))
     log = log or work_path(spark, "fetch-log")
-    append_batch(rows, log, batch_id or _batch_id(table_path(folder, "web_pages")))
+    append_batch(rows, log, batch_id or fs.delivery_id(spark, table_path(folder, "web_pages")))
     return spark.read.parquet(log).select("url", "file_path", "logged_at")
 
 

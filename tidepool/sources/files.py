@@ -13,7 +13,11 @@ from tidepool.sources import fs
 log = logging.getLogger(__name__)
 
 # CSV options that keep text exactly as stored: no trimming on write or read.
-_EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Quotes are doubled inside quoted text, which may hold line breaks.
+_EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+# An unquoted empty field is NULL and a quoted one is empty text: telling them apart takes
+# a marker for NULL that no file holds.
+_EXACT_READ = _EXACT_TEXT | {"multiLine": "true", "nullValue": "\x00"}
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -27,7 +31,7 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with every column read as text, exactly as stored."""
     if not fs.exists(spark, path):
         raise FileNotFoundError(path)
-    return spark.read.options(header="true", **_EXACT_TEXT).csv(path)
+    return spark.read.options(header="true", **_EXACT_READ).csv(path)
 
 
 def read_tree(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
@@ -39,7 +43,7 @@ def read_tree(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """
     reader = spark.read.format(fmt).option("recursiveFileLookup", "true")
     if fmt == "csv":
-        reader = reader.options(header="true", sep=",", **_EXACT_TEXT)
+        reader = reader.options(header="true", sep=",", **_EXACT_READ)
     try:
         return reader.load(path)
     except Exception as exc:
@@ -57,7 +61,7 @@ def read_csv_lenient(spark: SparkSession, path: str, schema: StructType) -> Data
     extra = "_extra_field"
     wide = StructType(list(schema.fields) + [StructField(extra, StringType())])
     df = (spark.read.schema(wide).options(header="true", mode="PERMISSIVE", encoding="UTF-8",
-                                           enforceSchema="true", **_EXACT_TEXT).csv(path))
+                                           enforceSchema="true", **_EXACT_READ).csv(path))
     return df.where(F.col(extra).isNull()).drop(extra)
 
 
@@ -106,22 +110,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", **options) -> No
     df.write.mode("overwrite").format(fmt).options(**options).save(path)
 
 
-def write_csv_parts(df: DataFrame, path: str) -> None:
-    """Header CSV in parallel part files, text kept exactly."""
-    df.write.mode("overwrite").options(header="true", **_EXACT_TEXT).csv(path)
-
-
-def write_single_csv(df: DataFrame, path: str, order: list | None = None,
-                     max_rows: int = 5_000_000) -> None:
+def write_single_csv(df: DataFrame, path: str, order: list | None = None) -> None:
     """Replace the folder ``path`` with exactly one header CSV file.
 
-    One file needs one writer task, so this is for small results such as KPI
-    tables: the row count is checked first and larger tables raise (write those
-    with ``write_csv_parts``).  ``order`` sorts the rows inside the file.
+    One file is written by one task, which streams the rows and sorts them on disk if
+    they do not fit in memory.  ``order`` sorts the rows inside the file.
     """
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"{n} rows is too many for one CSV file; use write_csv_parts")
     single = df.repartition(1)
     if order:
         single = single.sortWithinPartitions(*order)

@@ -3,6 +3,8 @@ on local disk, HDFS and object stores."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme that Spark itself would use for it."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def delivery_id(spark: SparkSession, path: str) -> str:
+    """Identifies what a table's path holds now: the names, sizes and times of its files.
+
+    The same delivery has the same id when a job is repeated; the next one under the
+    same path has another.
+    """
+    fs, p = _fs(spark, path)
+    found, files = fs.listFiles(p, True), []
+    while found.hasNext():
+        s = found.next()
+        files.append(f"{s.getPath()}|{s.getLen()}|{s.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

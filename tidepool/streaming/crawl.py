@@ -11,6 +11,8 @@ so a replayed batch replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -56,8 +58,8 @@ def _frontier_batch(spark: SparkSession, pages: DataFrame, root: str, host: str)
 
 
 def crawl_frontier_stream(spark: SparkSession, folder: str, host: str = DEFAULT_HOST, root: str | None = None,
-                          levels: int = 2) -> DataFrame:
-    """Run the crawl loop for up to ``levels`` levels; returns the emitted frontier
+                          levels: int | None = None) -> DataFrame:
+    """Run the crawl loop until no new page is found, or for ``levels`` levels; returns the emitted frontier
     (url, source_url, batch_id).  The archive, fetch log and accepted URLs are kept
     beside it under ``root``."""
     root = root or work_path(spark, "crawl")
@@ -72,7 +74,7 @@ def crawl_frontier_stream(spark: SparkSession, folder: str, host: str = DEFAULT_
     writer = accepted.writeStream.foreachBatch(_frontier_batch(spark, pages, root, host))
     emitted = f"{root}/emitted"
     before = -1
-    for _ in range(levels):
+    for _ in itertools.count() if levels is None else range(levels):
         run_available(writer, f"{root}/checkpoint")
         now = spark.read.parquet(emitted).count() if fs.exists(spark, emitted) else 0
         if now == before:

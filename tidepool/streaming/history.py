@@ -33,13 +33,12 @@ def last_n_state(events: DataFrame, key: str, n: int = 3) -> DataFrame:
         for b in batches:
             ts = [None if pd.isna(x) else int(x) for x in b["ts_us"]]
             rows.extend(zip((int(e) for e in b["event_id"]), ts, (float(v) for v in b["value"])))
-        rows = sorted(rows, key=lambda r: (r[0], -2**63 if r[1] is None else r[1], r[2]))[-n:]
+            rows = sorted(rows, key=lambda r: (r[0], -2**63 if r[1] is None else r[1], r[2]))[-n:]
         state.update(([{"event_id": e, "ts_us": t, "value": v} for e, t, v in rows],))
-        last = rows[-1]
-        yield pd.DataFrame({key: [k[0]], "history": [[r[2] for r in rows]],
-                            "o_event_id": [last[0]], "o_ts_us": [last[1]], "o_value": [last[2]]})
+        newest = [{"event_id": e, "ts_us": t, "value": v} for e, t, v in reversed(rows)]
+        yield pd.DataFrame({key: [k[0]], "history": [[r[2] for r in rows]], "newest": [newest]})
 
-    out = f"{key} long, history array<double>, o_event_id long, o_ts_us long, o_value double"
+    out = f"{key} long, history array<double>, newest array<struct<event_id: long, ts_us: long, value: double>>"
     state = "rows array<struct<event_id: long, ts_us: long, value: double>>"
     return ordered.groupBy(key).applyInPandasWithState(step, out, state, "append", GroupStateTimeout.NoTimeout)
 
@@ -53,4 +52,5 @@ def recent_values_stream(spark: SparkSession, folder: str, sink: str | None = No
     events = history_events(stream_table(spark, folder, "events"))
     run_available(last_n_state(events, "user_id", n).writeStream.format("parquet"), checkpoint, sink)
     emitted = spark.read.parquet(sink)
-    return keep_last(emitted, ["user_id"], ["o_event_id", "o_ts_us", "o_value"]).select("user_id", "history")
+    # a later event only makes the list of newest events longer or larger, late ones too
+    return keep_last(emitted, ["user_id"], ["newest"]).select("user_id", "history")
