@@ -1,8 +1,10 @@
 """Personal data against the plain patterns; all of it is made up."""
 
 import hashlib
+import random
+import re
 
-from tidepool.llm.personal_data import KINDS, PATTERNS, _valid, find_personal_data, mask_personal_data
+from tidepool.llm.personal_data import KINDS, PATTERNS, _valid, find_personal_data, known_spans, mask_personal_data
 
 CARD = "4539578763621486"
 
@@ -38,3 +40,16 @@ def test_masking_leaves_nothing_known(spark):
     assert got[0] == "write to <email> or <phone> from <ip> now"
     assert got[60] == "paid with <card> on 2024-03-01 for 12 0 7 things"
     assert all(expected(t)[:4] == (0, 0, 0, 0) for t in got.values()) and got[121] is None
+
+
+def test_spans_of_random_strings_equal_plain_patterns():
+    plain = PATTERNS | {"ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")}
+    rng = random.Random(5)
+    for _ in range(20_000):
+        text = "".join(rng.choices("ab1.@-+ é", k=24))
+        want = [(k, *m.span()) for k, kind in enumerate(KINDS) for m in plain[kind].finditer(text) if _valid(kind, m[0])]
+        assert known_spans(text) == want
+
+
+def test_long_runs_take_linear_time():
+    assert known_spans("a" * 2_000_000 + " " + "7" * 2_000_000 + "é@") == []

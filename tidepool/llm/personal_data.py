@@ -24,10 +24,14 @@ from tidepool.session import read_table
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # the look-behind keeps the search linear in long runs of digits
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: The email pattern from its @ on, and what may stand before it.
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 #: Stretches that the model reads: a chunk with an @, or digits with what joins them.
 STRETCH = re.compile(r"[^\s@]{1,64}@[^\s@]{1,64}|[+(]?[0-9][0-9 ()./+-]{5,60}[0-9]")
 TOKEN = re.compile(r"[0-9]+|[^\W0-9_]+|[\W_]")
@@ -59,23 +63,26 @@ def _valid(kind: str, match: str) -> bool:
     return 16 <= len(digits) <= 19 and _passes_luhn(digits) if kind == "card" else 8 <= len(digits) <= 15
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """The matches of the email pattern, found from each @ outwards.
+
+    Matching from the left would try every start of a long run without an @.
+    """
+    done = 0
+    for domain in DOMAIN.finditer(text):
+        start = domain.start()
+        while start > done and text[start - 1] in LOCAL_PART:
+            start -= 1
+        if start < domain.start():
+            done = domain.end()
+            yield start, done
+
+
 def known_spans(text: str) -> list[Span]:
     """(kind, start, end) of the patterns' matches that pass their check, by kind."""
-    found = []
-    for k, kind in enumerate(KINDS):
-        if kind == "email":
-            # an address has no white space, so only chunks with an @ are searched
-            at = text.find("@")
-            while at >= 0:
-                low, high = at, at
-                while low and not text[low - 1].isspace():
-                    low -= 1
-                while high < len(text) and not text[high].isspace():
-                    high += 1
-                found += [(k, m.start(), m.end()) for m in PATTERNS[kind].finditer(text, low, high)]
-                at = text.find("@", high)
-        else:
-            found += [(k, m.start(), m.end()) for m in PATTERNS[kind].finditer(text) if _valid(kind, m[0])]
+    found = [(KINDS.index("email"), start, end) for start, end in _emails(text)]
+    for kind in KINDS[1:]:
+        found += [(KINDS.index(kind), m.start(), m.end()) for m in PATTERNS[kind].finditer(text) if _valid(kind, m[0])]
     return found
 
 
