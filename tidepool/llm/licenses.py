@@ -40,6 +40,8 @@ LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
 LIKE_FROM = 0.6
 #: Sentences are compared in pieces of this many words.
 PIECE_WORDS = 40
+#: Parts in which the files of a directory meet its licence, so that a huge one is spread.
+DIRECTORY_PARTS = 32
 
 
 def _terms(text: str) -> Counter:
@@ -102,7 +104,7 @@ def scan_licences(files: DataFrame) -> DataFrame:
                 [*rest.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 [*rest.schema.names, "license", "similarity"])
 
-    files = files.drop("license", "similarity", "found_in", "directory")
+    files = files.drop("license", "similarity", "found_in", "directory", "part")
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in files.schema if f.name != "text")
     own = saved(map_arrow(files, step, f"{kept}, license string, similarity double")
                 .withColumn("directory", F.regexp_replace("path", "/?[^/]*$", "")), "licences")
@@ -115,6 +117,7 @@ def scan_licences(files: DataFrame) -> DataFrame:
                                                         lambda i: F.array_join(F.slice(parts, 1, i), "/"))).alias("parent")))
     nearest = (above.join(licensed.withColumnRenamed("directory", "parent"), "parent").groupBy("directory")
                .agg(F.max_by(F.struct("parent", "inherited"), F.length("parent")).alias("near")))
-    return (own.join(nearest, "directory", "left")
+    nearest = nearest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(DIRECTORY_PARTS - 1))))
+    return (own.withColumn("part", F.pmod(F.hash("path"), F.lit(DIRECTORY_PARTS))).join(nearest, ["directory", "part"], "left")
             .withColumn("found_in", F.when(F.col("license").isNotNull(), F.col("path")).otherwise(F.col("near.parent")))
-            .withColumn("license", F.coalesce("license", "near.inherited")).drop("near", "directory"))
+            .withColumn("license", F.coalesce("license", "near.inherited")).drop("near", "directory", "part"))
