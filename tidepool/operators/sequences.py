@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tidepool.operators.windows import bounded_window, running_totals
-from tidepool.session import ship_package
+from tidepool.operators.windows import RANGE, bounded_window, running_totals, with_ranges
+from tidepool.session import checkpoint_root, ship_package
 
 
 def last_n_history(df: DataFrame, key: str, order: list[str], value: str, n: int = 3,
@@ -106,17 +106,56 @@ LEDGER_FIELDS = [StructField("accepted", BooleanType()), StructField("balance",
 
 
 def ledger_replay(txns: DataFrame, account: str = "account", order: list[str] | None = None,
-                  kind: str = "kind", cents: str = "cents") -> DataFrame:
+                  kind: str = "kind", cents: str = "cents", split_width: int | None = None) -> DataFrame:
     """Replay transactions per account in order: deposits always apply, a withdrawal
     only if the balance covers it.  Adds ``accepted`` and ``balance``.
 
-    A rejection makes this a fold rather than a running sum.  Rows are
-    hash-partitioned by account and sorted; each task then streams its Arrow
-    batches, carrying the open account's balance from one batch to the next, so
-    memory stays at one batch however large an account is.
+    A rejection makes this a fold rather than a running sum.  With ``split_width`` an
+    account is cut into ranges of its first order column, and only ranges in which a
+    withdrawal may fail are folded row by row.  The others are running sums, computed in
+    parallel, and enter the fold as one deposit of their total.
     """
-    ship_package(txns.sparkSession)
     order = order or ["event_id", "ts", cents, kind]
+    if not split_width:
+        return _fold_ledger(txns, account, order, kind, cents)
+    checkpoint_root(txns.sparkSession)
+    signed = F.when(F.col(kind) == "deposit", F.col(cents)).otherwise(-F.col(cents))
+    in_range = Window.partitionBy(account, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = with_ranges(txns, order[0], split_width).withColumn("_run", F.sum(signed).over(in_range))
+    ranges = _ranges_with_failures(rows, account, signed, cents)
+    whole = ranges.where(~F.col("_may_fail")).select(
+        account, RANGE, F.lit("deposit").alias(kind), F.col("_total").alias(cents), F.lit(True).alias("_whole"))
+    single = rows.join(ranges.where("_may_fail").select(account, RANGE), [account, RANGE], "left_semi")
+    folded = _fold_ledger(single.withColumn("_whole", F.lit(False)).unionByName(whole, allowMissingColumns=True),
+                          account, [RANGE, *order], kind, cents).checkpoint()
+    starts = folded.where("_whole").select(account, RANGE, (F.col("balance") - F.col(cents)).alias("_start"))
+    summed = (rows.join(starts, [account, RANGE]).withColumn("accepted", F.lit(True))
+              .withColumn("balance", F.col("_start") + F.col("_run")))
+    columns = [*txns.columns, "accepted", "balance"]
+    return summed.select(columns).unionByName(folded.where("not _whole").select(columns))
+
+
+def _ranges_with_failures(rows: DataFrame, account: str, signed: Column, cents: str) -> DataFrame:
+    """Per account and range its total, and whether a withdrawal in it may fail.
+
+    The balance is never below what it would be if every withdrawal took what is there,
+    down to 0.  That bound needs only totals and lowest running sums.  It does not hold
+    from the first negative amount on, so everything from there may fail.
+    """
+    ranges = rows.groupBy(account, RANGE).agg(F.sum(signed).alias("_total"), F.min("_run").alias("_low"),
+                                              F.min(cents).alias("_least"))
+    until = Window.partitionBy(account).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(account).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("_before", F.coalesce(F.sum("_total").over(before), F.lit(0)))
+    lowest = F.coalesce(F.min(F.col("_before") + F.col("_low")).over(before), F.lit(0))
+    bound = F.col("_before") - F.least(F.lit(0), lowest)
+    return ranges.select(account, RANGE, "_total",
+                         ((bound + F.col("_low") < 0) | (F.min("_least").over(until) < 0)).alias("_may_fail"))
+
+
+def _fold_ledger(txns: DataFrame, account: str, order: list[str], kind: str, cents: str) -> DataFrame:
+    """The plain fold: each task streams its accounts' rows in order, with one balance in memory."""
+    ship_package(txns.sparkSession)
     ordered = txns.repartition(account).sortWithinPartitions(account, *order)
     schema = StructType(list(ordered.schema.fields) + LEDGER_FIELDS)
 
