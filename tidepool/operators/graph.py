@@ -49,6 +49,34 @@ def discovered_links(edges: DataFrame, seeds: DataFrame, max_depth: int = 2) ->
     return out.join(seeds.select("url"), "url", "left_anti").select("url", F.col("depth").cast("int"))
 
 
+def page_importance(links: DataFrame, damping: float = 0.85, precision: float = 0.005, hops: int = 2) -> DataFrame:
+    """Importance of every page in the distinct links (src, dst), summing to 1, and its links in.
+
+    Every page starts with the same weight and passes ``damping`` of it on, shared among its
+    links; what arrives is passed on again.  A page's importance is its part of all that it
+    ever held.  Weight of pages without links would go to all alike, which this division
+    makes up for.  The loop ends when no page receives more than ``precision`` of the first
+    weight: all that is still to come is then below that share of each page's sum.
+    """
+    checkpoint_root(links.sparkSession)
+    out = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    edges = links.join(out, "src").select("src", "dst", (F.lit(damping) / F.col("out")).alias("share")).checkpoint()
+    into = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("links_in"))
+    held = (edges.select(F.col("src").alias("url")).union(edges.select("dst")).distinct()
+            .select("url", F.lit(1.0).alias("weight"), F.lit(1.0).alias("total")).checkpoint())
+    while (held.agg(F.max("weight")).first()[0] or 0.0) > precision:
+        for _ in range(hops):
+            moved = (held.where("weight > 0").join(edges, held["url"] == edges["src"]).groupBy("dst")
+                     .agg(F.sum(F.col("weight") * F.col("share")).alias("weight")))
+            held = (held.drop("weight").join(moved.withColumnRenamed("dst", "url"), "url", "left")
+                    .select("url", F.coalesce("weight", F.lit(0.0)).alias("weight"),
+                            (F.col("total") + F.coalesce("weight", F.lit(0.0))).alias("total")))
+        held = held.checkpoint()
+    return (held.join(into.withColumnRenamed("dst", "url"), "url", "left")
+            .select("url", (F.col("total") / held.agg(F.sum("total")).scalar()).alias("importance"),
+                    F.coalesce("links_in", F.lit(0)).alias("links_in")))
+
+
 def prune_hierarchy(nodes: DataFrame, node: str = "node_id", parent: str = "parent_id",
                     value: str = "value") -> DataFrame:
     """Drop every subtree whose values are all 0: keep non-zero nodes and all their

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.columns import age_group, time_period
 from tidepool.operators.relational import top_n_per_group
+from tidepool.operators.windows import bounded_window, running_totals
+
+DAY_SECONDS = 86_400
 
 
 def _with_titles(counts: DataFrame, group_col: str, tracks: DataFrame) -> DataFrame:
@@ -69,3 +72,27 @@ def extreme_keys(df: DataFrame, key: str, value: str, label: str = "which") -> D
         F.struct(F.lit("largest").alias(label), F.col("hi")[key].alias(key), F.col("hi")[value].alias(value)),
         F.struct(F.lit("smallest").alias(label), F.col("lo")[key].alias(key), F.col("lo")[value].alias(value)),
     )))
+
+
+def listening_sessions(plays: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's plays cut into sessions wherever more than ``gap_seconds`` pass without one.
+
+    Plays without a user or a well-formed time are left out.  Sessions are numbered over
+    the distinct seconds of a user, day by day, so the plays of one busy user are spread.
+    """
+    # the offset makes the text a UTC time whatever the session's time zone
+    time = F.try_to_timestamp(F.concat("listen_time", F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    heard = (plays.select("user_id", "track_id", F.unix_seconds(time).alias("second"))
+             .where(F.col("user_id").isNotNull() & F.col("second").isNotNull())
+             .groupBy("user_id", "second", "track_id").agg(F.count(F.lit(1)).alias("plays")))
+    key, order = ["user_id"], [F.col("second")]
+    seconds = bounded_window(heard.select("user_id", "second").distinct(), key, order, "second", DAY_SECONDS, 1, 0,
+                             lambda w: {"previous": F.lag("second").over(w)})
+    opens = F.when(F.col("second") - F.col("previous") <= gap_seconds, 0).otherwise(1)
+    numbered = running_totals(seconds.withColumn("opens", opens), key, order, "second", DAY_SECONDS, {"session": "opens"})
+    return (heard.join(numbered.select("user_id", "second", "session"), ["user_id", "second"])
+            .groupBy("user_id", "session")
+            .agg(F.timestamp_seconds(F.min("second")).alias("session_start"),
+                 F.timestamp_seconds(F.max("second")).alias("session_end"), F.sum("plays").alias("plays_count"),
+                 F.count_distinct("track_id").alias("songs_count"))
+            .drop("session"))

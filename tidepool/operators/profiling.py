@@ -329,3 +329,28 @@ def value_for_money(df: DataFrame, key: str, outcome: Column, price: str) -> Dat
               F.count(F.lit(1)).alias("n")))
     value = round_half_even(F.try_divide(F.col("rate"), F.col("calls")) * F.lit(100.0), 4)
     return g.select(key, "rate", "calls", value.alias("value"), "n")
+
+
+def grouped_summary(df: DataFrame, groupings: list[str], cols: list[str]) -> DataFrame:
+    """Count, mean, std, extremes and exact quartiles of each column, for all rows and per
+    value of each grouping column (rows where it is NULL are left out there).
+
+    Only the numbers of groups are rounded, to 2 places.  Rows are reduced to distinct
+    values with counts first, so no group's rows meet in one task.
+    """
+    groups = [F.struct(F.lit("all").alias("grouping"), F.lit(None).cast("string").alias("group_value"))]
+    groups += [F.struct(F.lit(g).alias("grouping"), F.col(g).cast("string").alias("group_value")) for g in groupings]
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols])
+    long = (df.select(F.explode(F.array(*groups)).alias("g"), values.alias("values"))
+            .where("g.grouping = 'all' or g.group_value is not null").select("g.*", F.inline("values")))
+    keys = ["grouping", "group_value", "column_name"]
+    counts = long.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("_cnt"))
+    base = long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.count("x").alias("count"), F.avg("x").alias("mean"),
+        F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max"))
+    quartiles = exact_quantiles(counts.where("x is not null"), keys, "x", {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    quartiles = quartiles.drop("n").withColumnsRenamed({k: f"_{k}" for k in keys})
+    match = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    shown = lambda c: F.when(F.col("grouping") == "all", F.col(c)).otherwise(round_half_even(F.col(c), 2)).alias(c)
+    return base.join(quartiles, match, "left").select(
+        *keys, "n", "count", shown("mean"), shown("std"), "min", shown("q25"), shown("median"), shown("q75"), "max")

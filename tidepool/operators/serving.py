@@ -3,6 +3,9 @@ key-value items."""
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,3 +99,36 @@ def key_value_items(df: DataFrame, store: str, key: str, group_cols: list[str],
         F.coalesce(*[F.col(g) for g in group_cols]).alias("grp"),
         F.col("idx"),
         attrs.alias("attrs"))
+
+
+def search_ranked(df: DataFrame, fields: list[str], query: str, cols: list[str], k1: float = 1.2, b: float = 0.75
+                  ) -> DataFrame:
+    """Documents with a query token in any of the fields, best first.
+
+    A field is scored by BM25 against its own statistics, and a document by its best
+    field.  One pass gathers the statistics of all fields, which are one row.
+    """
+    words = list(dict.fromkeys(w.lower() for w in re.findall(r"[^\W_]+", query)))
+    found = df.select(*cols, *[F.transform(F.regexp_extract_all(F.coalesce(f, F.lit("")), F.lit(TEXT_TOKEN), 0), F.lower)
+                               .alias(f"_{i}") for i, f in enumerate(fields)])
+    uses = {(i, j): F.size(f"_{i}") - F.size(F.array_remove(f"_{i}", w))
+            for i in range(len(fields)) for j, w in enumerate(words)}
+    found = found.select(*cols, *[F.size(f"_{i}").alias(f"_len_{i}") for i in range(len(fields))],
+                         *[n.alias(f"_n_{i}_{j}") for (i, j), n in uses.items()])
+    filled = lambda i: F.when(F.col(f"_len_{i}") > 0, F.col(f"_len_{i}"))
+    stats = found.agg(*[F.count(filled(i)).alias(f"_docs_{i}") for i in range(len(fields))],
+                      *[F.avg(filled(i)).alias(f"_mean_{i}") for i in range(len(fields))],
+                      *[F.count_if(F.col(f"_n_{i}_{j}") > 0).alias(f"_with_{i}_{j}") for i, j in uses]).first()
+
+    def score(i: int) -> Column:
+        total = F.lit(0.0)
+        for j in range(len(words)):
+            n, f = stats[f"_with_{i}_{j}"], F.col(f"_n_{i}_{j}")
+            if n:
+                rarity = math.log(1 + (stats[f"_docs_{i}"] - n + 0.5) / (n + 0.5))
+                total += rarity * (k1 + 1) * f / (f + k1 * (1 - b + b * F.col(f"_len_{i}") / stats[f"_mean_{i}"]))
+        return total
+
+    any_used = F.greatest(F.lit(0), F.lit(0), *[F.col(f"_n_{i}_{j}") for i, j in uses]) > 0
+    return (found.where(any_used).select(*cols, F.greatest(F.lit(0.0), *map(score, range(len(fields)))).alias("score"))
+            .orderBy(F.desc("score")))

@@ -133,3 +133,9 @@ def binary_acceptor_rules(s: Column) -> list[tuple[str, Column]]:
 
 def rule_failure_counts(tagged: DataFrame, col: str = "failed_rule") -> DataFrame:
     return tagged.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("failures"))
+
+
+def word_folder_index(lines: DataFrame, folder: str = "source") -> DataFrame:
+    """Occurrences of each word per folder of text files: (word, folder, count)."""
+    return (lines.select(F.explode(whitespace_tokens(F.col("value"))).alias("word"), folder)
+            .groupBy("word", folder).agg(F.count(F.lit(1)).alias("count")))

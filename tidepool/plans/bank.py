@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.columns import AGE_BANDS, code_map, equals_flag, right_closed_bins
 from tidepool.operators import profiling as ops
+from tidepool.operators.propensity import cross_scored, ranking_quality
 from tidepool.session import read_table
 
 log = logging.getLogger(__name__)
@@ -56,6 +57,21 @@ def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
     return ops.describe(_bank(spark, folder), NUMERIC)
 
 
+def contact_summary_report(spark: SparkSession, folder: str) -> DataFrame:
+    """First look at the calls: exact statistics of every number, overall and per group."""
+    bank = _bank(spark, folder).withColumn("deposit_flag", _deposit_flag())
+    return ops.grouped_summary(bank, ["marital", "education", "age"], NUMERIC + ["deposit_flag"])
+
+
+def deposit_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each client subscribes, from what is known before the call."""
+    known = [c for c in CATEGORICAL if c != "deposit"]
+    numbers = [c for c in NUMERIC if c != "duration"]
+    scored = cross_scored(_bank(spark, folder), "contact_id", F.col("deposit") == "yes", known, numbers)
+    log.info("deposit propensity: area under the ROC curve %.3f, log loss %.4f", *ranking_quality(scored))
+    return scored.select("contact_id", "probability")
+
+
 def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
     return ops.numeric_profile(_bank(spark, folder), NUMERIC)
 

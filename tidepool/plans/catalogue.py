@@ -20,21 +20,30 @@ from tidepool.sources.store import committed_versions, read_store, upsert_by_key
 
 log = logging.getLogger(__name__)
 
-_FLOATS = ["danceability", "energy", "loudness", "speechiness", "acousticness", "instrumentalness",
-           "liveness", "valence", "tempo"]
 # Declared fields of a song document, in document order.
-TRACK_SCHEMA = StructType(
-    [StructField("id", LongType()), StructField("track_id", StringType()),
-     StructField("artists", StringType()), StructField("album_name", StringType()),
-     StructField("track_name", StringType()), StructField("popularity", IntegerType()),
-     StructField("duration_ms", IntegerType()), StructField("explicit", BooleanType())]
-    + [StructField("danceability", FloatType()), StructField("energy", FloatType()),
-       StructField("key", IntegerType()), StructField("loudness", FloatType()),
-       StructField("mode", IntegerType()), StructField("speechiness", FloatType()),
-       StructField("acousticness", FloatType()), StructField("instrumentalness", FloatType()),
-       StructField("liveness", FloatType()), StructField("valence", FloatType()),
-       StructField("tempo", FloatType()), StructField("time_signature", IntegerType()),
-       StructField("track_genre", StringType())])
+TRACK_SCHEMA = StructType([
+    StructField("id", LongType()),
+    StructField("track_id", StringType()),
+    StructField("artists", StringType()),
+    StructField("album_name", StringType()),
+    StructField("track_name", StringType()),
+    StructField("popularity", IntegerType()),
+    StructField("duration_ms", IntegerType()),
+    StructField("explicit", BooleanType()),
+    StructField("danceability", FloatType()),
+    StructField("energy", FloatType()),
+    StructField("key", IntegerType()),
+    StructField("loudness", FloatType()),
+    StructField("mode", IntegerType()),
+    StructField("speechiness", FloatType()),
+    StructField("acousticness", FloatType()),
+    StructField("instrumentalness", FloatType()),
+    StructField("liveness", FloatType()),
+    StructField("valence", FloatType()),
+    StructField("tempo", FloatType()),
+    StructField("time_signature", IntegerType()),
+    StructField("track_genre", StringType()),
+])
 INDEX_NAME = "songs"
 
 
@@ -105,6 +114,12 @@ def search_track_names(spark: SparkSession, folder: str, query: str, store_root:
     return ops.search_any_token(_store(spark, folder, store_root), "track_name", query, ["track_id", "track_name"])
 
 
+def search_tracks_ranked(spark: SparkSession, folder: str, query: str, store_root: str | None = None) -> DataFrame:
+    """Relevance search over song names, albums and artists, best match first."""
+    return ops.search_ranked(_store(spark, folder, store_root), ["track_name", "album_name", "artists"], query,
+                             ["track_id", "track_name", "album_name", "artists"])
+
+
 def distinct_genres(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "tracks").select("track_genre").distinct()
 

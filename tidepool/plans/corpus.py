@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import text as ops
-from tidepool.session import read_table
+from tidepool.session import checkpoint_root, read_table
 
 log = logging.getLogger(__name__)
 
@@ -17,6 +17,19 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return ops.word_count(read_table(spark, folder, "documents"))
 
 
+def word_file_index(spark: SparkSession, files: str, out: str) -> DataFrame:
+    """Index the text files under ``files``, stored in folders source=<name>, by word.
+
+    The index is written to ``out`` as lines of word, count and source with tabs between,
+    the source left off where it is unknown, and returned as a table.
+    """
+    lines = spark.read.schema("value string, source string").text(files)
+    checkpoint_root(spark)
+    index = ops.word_folder_index(lines).checkpoint()
+    index.select(F.concat_ws("\t", "word", F.col("count").cast("string"), "source")).write.mode("overwrite").text(out)
+    return index
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.token_counts(read_table(spark, folder, "documents"))
 

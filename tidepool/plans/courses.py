@@ -3,11 +3,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import courses as ops
-from tidepool.session import read_table
+from tidepool.session import read_table, table_path
+from tidepool.sources.files import read_csv_inferred, write_table
+
+log = logging.getLogger(__name__)
 
 
 def _t(spark, folder, name):
@@ -102,6 +107,35 @@ def most_common_activity(spark: SparkSession, folder: str) -> DataFrame:
                                  "activity_count")
 
 
+EXPORTED = ["assessment_scores", "student_info", "vle_sites"]
+
+
+def course_report_job(spark: SparkSession, exports: str, tables: str) -> DataFrame:
+    """Load the CSV exports ``<exports>/<table>.csv`` and stack eight reports on them.
+
+    Types are inferred and logged; the tables are stored under ``tables`` and available to
+    SQL by name.  A missing file fails the job.
+    """
+    for name in EXPORTED:
+        table = read_csv_inferred(spark, f"{exports}/{name}.csv")
+        log.info("%s: %s", name, table.schema.simpleString())
+        write_table(table, table_path(tables, name))
+        read_table(spark, tables, name).createOrReplaceTempView(name)
+    reports = [(mean_score_per_student, "average_score"), (students_per_course, "num_students"),
+               (students_per_module, "num_students"), (above_module_average, "score"),
+               (students_with_previous_attempts, "num_of_prev_attempts"), (course_average_score, "avg_score"),
+               (most_common_activity, "activity_count"), (failed_students, None)]
+    labels = {"code_module": "string", "code_presentation": "string", "id_student": "long", "activity_type": "string"}
+    stacked = None
+    for report, value in reports:
+        rows = report(spark, tables)
+        rows = rows.select(F.lit(report.__name__).alias("report"),
+                           *[(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in labels.items()],
+                           (F.col(value) if value else F.lit(None)).cast("double").alias("value"))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    return stacked
+
+
 # DuckDB statements over views named after the input tables.
 _EXAM = "lower(rtrim(assessment_type, ' ')) = 'exam'"
 _CW = f"(assessment_type IS NOT NULL AND NOT coalesce({_EXAM}, false))"

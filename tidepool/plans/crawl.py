@@ -19,6 +19,12 @@ def link_graph(spark: SparkSession, folder: str, host: str = DEFAULT_HOST) -> Da
     return page_ops.internal_links(read_table(spark, folder, "web_pages"), host)
 
 
+def page_importance(spark: SparkSession, folder: str, host: str = DEFAULT_HOST) -> DataFrame:
+    """Importance of every page in the link graph; links to a section count for its page."""
+    page = lambda c: F.substring_index(c, "#", 1).alias(c)
+    return graph.page_importance(link_graph(spark, folder, host).select(page("src"), page("dst")).distinct())
+
+
 def _seed_frame(spark: SparkSession, seeds: list[str] | DataFrame) -> DataFrame:
     if isinstance(seeds, DataFrame):
         return seeds.select("url")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidepool.functions.columns import utc_day
 from tidepool.operators import semistructured as ops
 from tidepool.session import read_table, table_path, work_path
 from tidepool.sources import fs
@@ -40,8 +42,6 @@ def daily_log_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     The index is the one ``daily_log_routing`` assigns (event time, else receipt
     time, as a UTC day); the level is lower-cased, NULL for lines without one.
     """
-    from pyspark.sql import functions as F
-
     from tidepool.functions.json import string_field
     from tidepool.streaming.logs import with_daily_index
 
@@ -49,3 +49,18 @@ def daily_log_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     v = F.try_parse_json(F.col("message"))
     level = F.when(ops.single_json_object(F.col("message")), F.lower(string_field(v, "$.level")))
     return routed.groupBy("index", level.alias("level")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def service_health_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and service: log lines, error share, mean and 95th-percentile latency.
+
+    A line counts on the day of its event time, however late it arrives, and on that of its
+    receipt if it has none.  The percentile comes from a sketch of fixed size.
+    """
+    valid, _ = ops.split_json_lines(read_table(spark, folder, "app_logs"))
+    day = utc_day(ts=F.coalesce("event_time", "received_at"))
+    errors = F.count_if(F.lower("level") == "error")
+    return (ops.log_fields(valid).groupBy(day.alias("day"), "service")
+            .agg(F.count(F.lit(1)).alias("lines"), errors.alias("errors"),
+                 (errors / F.count(F.lit(1))).alias("error_rate"), F.avg("latency_ms").alias("mean_latency"),
+                 F.percentile_approx("latency_ms", 0.95, 10_000).alias("p95_latency")))

@@ -59,6 +59,11 @@ def tracks_in_play_log(spark: SparkSession, folder: str) -> DataFrame:
     return intersect_values(a, b)
 
 
+def listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Listening sessions of every user, ended by more than 30 minutes without a play."""
+    return ops.listening_sessions(read_table(spark, folder, "plays"))
+
+
 # DuckDB statements over views named after the input tables; tests compare the jobs
 # above with them.
 POPULAR_SONGS_BY_AGE_GROUP_SQL = """
@@ -121,3 +126,14 @@ SELECT track_id FROM tracks WHERE track_id IS NOT NULL
 INTERSECT
 SELECT track_id FROM plays WHERE track_id IS NOT NULL
 """
+
+LISTENING_SESSIONS_SQL = """
+WITH p AS (SELECT user_id, track_id, try_strptime(listen_time, '%Y-%m-%d %H:%M:%S') AS t FROM plays
+           WHERE user_id IS NOT NULL AND regexp_full_match(listen_time, '[0-9-]{10} [0-9:]{8}')),
+f AS (SELECT *, coalesce(date_diff('second', lag(t) OVER (PARTITION BY user_id ORDER BY t), t) > 1800, true) AS opens
+      FROM p WHERE t IS NOT NULL),
+s AS (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY t, opens DESC) AS session FROM f)
+SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS plays_count,
+       count(DISTINCT track_id) AS songs_count
+FROM s GROUP BY user_id, session
+"""

@@ -24,7 +24,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with inferred column types (one extra pass over the data)."""
     if not fs.exists(spark, path):
         raise FileNotFoundError(path)
-    return spark.read.csv(path, header=True, inferSchema=True)
+    return spark.read.options(header="true", inferSchema="true", **_EXACT_READ).csv(path)
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
