@@ -35,8 +35,8 @@ def test_index_load_keeps_last_and_nulls_nan(spark, request, which):
     want = src.sort_values("id").groupby("track_id").tail(1)
     assert len(store) == len(want) == src.track_id.nunique()
     assert sorted(store.id) == sorted(want.id)
-    assert not store[plan._FLOATS].isin([float("nan")]).any().any() or store[plan._FLOATS].isna().any().any()
-    for c in plan._FLOATS:
+    assert not store[[f.name for f in plan.TRACK_SCHEMA if f.dataType.typeName() == "float"]].isin([float("nan")]).any().any() or store[[f.name for f in plan.TRACK_SCHEMA if f.dataType.typeName() == "float"]].isna().any().any()
+    for c in [f.name for f in plan.TRACK_SCHEMA if f.dataType.typeName() == "float"]:
         assert not any(isinstance(v, float) and math.isnan(v) for v in store[c].dropna())
 
 
