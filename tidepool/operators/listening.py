@@ -25,13 +25,16 @@ def _with_titles(counts: DataFrame, group_col: str, tracks: DataFrame) -> DataFr
 
 
 def popular_by_age_group(users: DataFrame, tracks: DataFrame, plays: DataFrame) -> DataFrame:
-    """Plays per (age_group, song); plays of unknown or NULL users drop out."""
+    """Plays per (age_group, song); plays of unknown or NULL users drop out.
+
+    Plays are counted per user and song before the join, so a very busy user brings a row
+    per song and not one per play.
+    """
     listeners = users.select("user_id", age_group("user_age").alias("age_group"))
-    counts = (plays.select("user_id", "track_id")
-              .where(F.col("track_id").isNotNull())
-              .join(listeners, "user_id", "inner")
-              .groupBy("age_group", "track_id")
-              .agg(F.count(F.lit(1)).alias("listening_count")))
+    per_user = (plays.where(F.col("track_id").isNotNull() & F.col("user_id").isNotNull())
+                .groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("plays")))
+    counts = (per_user.join(listeners, "user_id", "inner")
+              .groupBy("age_group", "track_id").agg(F.sum("plays").alias("listening_count")))
     return _with_titles(counts, "age_group", tracks)
 
 
