@@ -46,6 +46,20 @@ def test_copies_and_edits_are_found_and_others_left(spark):
                       spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_equal_edits_in_hundreds_of_documents_are_found(spark):
+    # made-up passages: one edited form in 300 documents, beside one exact copy or none
+    items = [" ".join(f"{name}{chr(97 + x // 26)}{chr(97 + x % 26)}" for x in range(32)) for name in "uv"]
+    docs = []
+    for item, text in enumerate(items):
+        words = text.split()
+        words[3::4] = ["edited"] * 8
+        docs += [(1000 * item + i, f"before {' '.join(words)} after", item) for i in range(300)]
+    docs.append((5000, f"before {items[1]} after", 1))
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string, item int"),
+                     spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, item) for i, _, item in docs]
+
+
 def test_rates_meet_the_targets(spark):
     rng = np.random.default_rng(6)
     rows = []

@@ -1,9 +1,9 @@
 """Benchmark decontamination: find test items that were copied, or reworded, into documents.
 
 Three-word seeds bring a document and a test item together, and a Smith-Waterman
-alignment of the words around the seed scores how much of the item is there.  Of each
-item only its rarest seeds count, measured on the corpus itself and relative to each
-other, so an item that leaked into a third of all documents is found like any other.
+alignment of the words around the seed scores how much of the item is there.  Every seed
+of an item counts, however frequent: in an edited copy that spread widely, the seeds that
+the edit left intact are just the frequent ones.
 """
 
 from __future__ import annotations
@@ -20,12 +20,12 @@ from tidepool.llm.words import NON_LETTERS, Words, text_blocks
 from tidepool.session import read_table
 
 SEED_WORDS = 3
-#: A seed is rare if it is at most this many times as frequent as its item's rarest one.
-RARE_FACTOR = 5
 #: Longer items are aligned in pieces of this many words.
 PIECE_WORDS = 200
 #: Items compared in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 50_000
+#: Seeds found that are looked at together; bounds a worker's memory.
+HITS = 1_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Share of the best possible alignment score from which a piece counts as leaked.
 LEAKED_FROM = 0.5
@@ -57,25 +57,19 @@ class Items:
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.owner, self.place = seeds[order], np.concatenate(owner)[order], np.concatenate(place)[order]
 
-    def keep_rare(self, frequency: np.ndarray) -> None:
-        """Leave only each piece's rare seeds; ``frequency`` is that of each seed."""
-        least = np.full(len(self.words), np.iinfo(np.int64).max)
-        np.minimum.at(least, self.owner, np.maximum(frequency, 1))
-        rare = frequency <= RARE_FACTOR * least[self.owner]
-        self.seeds, self.owner, self.place = self.seeds[rare], self.owner[rare], self.place[rare]
-
-    def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """(word position, entry of the seed index) for each seed found in the texts."""
+    def hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(word position, entry of the seed index) for each seed found in the texts, in parts."""
         h, step = words.hashes, np.uint64(0x9E3779B97F4A7C15)
         if len(h) < SEED_WORDS or not len(self.seeds):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+            return
         found = (h[:-2] * step + h[1:-1]) * step + h[2:]
         low = np.searchsorted(self.seeds, found)
         at = np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == found)
-        high = np.searchsorted(self.seeds, found[at], side="right")
-        several = high - low[at]
-        entry = np.repeat(low[at] - np.cumsum(several) + several, several) + np.arange(several.sum())
-        return np.repeat(at, several), entry
+        low, several = low[at], np.searchsorted(self.seeds, found[at], side="right") - low[at]
+        cuts = np.flatnonzero(np.diff(np.cumsum(several) // HITS)) + 1
+        for at, low, several in zip(*(np.split(x, cuts) for x in (at, low, several))):
+            entry = np.repeat(low - np.cumsum(several) + several, several) + np.arange(several.sum())
+            yield np.repeat(at, several), entry
 
 
 def align(items: list[np.ndarray], windows: list[np.ndarray]) -> np.ndarray:
@@ -117,46 +111,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _find_in_pass(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    context = docs.sparkSession.sparkContext
     rows = benchmark.toArrow()
     items = Items(rows.column("item_id").to_numpy(), rows.column("text").cast(pa.large_string()).combine_chunks())
-    shared = context.broadcast(items)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value.seeds), np.int64)
-        for _, texts in text_blocks(batches):
-            _, entry = shared.value.hits(_words(texts))
-            total += np.bincount(entry, minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.record_batch({"entry": pa.array(at), "n": pa.array(total[at])})
-
-    seen = map_arrow(docs.select("text"), count, "entry long, n long").groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
-    frequency = np.zeros(len(items.seeds), np.int64)
-    frequency[seen.column("entry").to_numpy()] = seen.column("n").to_numpy()
-    items.keep_rare(frequency)
-    rare = context.broadcast(items)
+    shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = rare.value
+        items = shared.value
         lengths = np.array([len(w) for w in items.words] or [1])
         for rows, texts in text_blocks(batches):
             words = _words(texts)
-            position, entry = items.hits(words)
-            owner = items.owner[entry]
-            doc = np.searchsorted(words.first + words.counts, position, side="right")
-            start = position - items.place[entry]
-            # seeds on nearly the same diagonal are one candidate
-            _, one = np.unique(np.stack([doc, owner, start // np.maximum(lengths[owner] // 4, 1)]), axis=1, return_index=True)
-            doc, owner, start = doc[one], owner[one], start[one]
-            slack = lengths[owner] // 2 + 2
-            low = np.maximum(start - slack, words.first[doc])
-            high = np.minimum(start + lengths[owner] + slack, (words.first + words.counts)[doc])
-            score = align([items.words[i] for i in owner], [words.hashes[a:b] for a, b in zip(low, high)])
-            leaked = np.flatnonzero(score >= LEAKED_FROM)
-            yield pa.record_batch({
-                "doc_id": rows.column("doc_id").take(pa.array(doc[leaked])),
-                "item_id": pa.array([int(items.item[i]) for i in owner[leaked]], pa.int64()),
-                "score": pa.array(score[leaked])})
+            for position, entry in items.hits(words):
+                owner = items.owner[entry]
+                doc = np.searchsorted(words.first + words.counts, position, side="right")
+                start = position - items.place[entry]
+                # seeds on nearly the same diagonal are one candidate
+                _, one = np.unique(np.stack([doc, owner, start // np.maximum(lengths[owner] // 4, 1)]), axis=1, return_index=True)
+                doc, owner, start = doc[one], owner[one], start[one]
+                slack = lengths[owner] // 2 + 2
+                low = np.maximum(start - slack, words.first[doc])
+                high = np.minimum(start + lengths[owner] + slack, (words.first + words.counts)[doc])
+                score = align([items.words[i] for i in owner], [words.hashes[a:b] for a, b in zip(low, high)])
+                leaked = np.flatnonzero(score >= LEAKED_FROM)
+                yield pa.record_batch({
+                    "doc_id": rows.column("doc_id").take(pa.array(doc[leaked])),
+                    "item_id": pa.array([int(items.item[i]) for i in owner[leaked]], pa.int64()),
+                    "score": pa.array(score[leaked])})
 
     return map_arrow(docs, compare, "doc_id long, item_id long, score double")
 
