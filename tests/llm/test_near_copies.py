@@ -54,6 +54,17 @@ def test_groups_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == brute_force(rows)
 
 
+def test_small_stars_keep_all_their_copies(spark):
+    # copies that each append other words link with the short text alone
+    rows = []
+    for star in range(60):
+        text = " ".join(f"s{star}w{i}" for i in range(104))
+        rows += [(len(rows) + copy, text + "".join(f" s{star}c{copy}w{i}" for i in range(25 if copy else 0)))
+                 for copy in range(3 + star % 3)]
+    got = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

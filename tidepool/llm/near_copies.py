@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected_components
@@ -298,12 +298,15 @@ def _meeting_places(points: DataFrame) -> DataFrame:
                  .select(F.xxhash64("shingle", "half").alias("place"), "set_key"), "places")
 
 
+def _pivots() -> Column:
+    """The pivots of a meeting place; each is drawn from all sets, so some may coincide."""
+    return F.array_distinct(F.array(*(F.min_by("set_key", F.xxhash64("set_key", F.lit(i))) for i in range(PIVOTS))))
+
+
 def _pivot_pairs(places: DataFrame) -> DataFrame:
-    pivots = places.groupBy("place").agg(
-        F.count("*").alias("n"),
-        F.array(*(F.min_by("set_key", F.xxhash64("set_key", F.lit(i))) for i in range(PIVOTS))).alias("pivots"))
+    pivots = places.groupBy("place").agg(F.count("*").alias("n"), _pivots().alias("pivots"))
     return (places.join(pivots.where("n > 1"), "place")
-            .select(F.col("set_key").alias("a"), F.explode(F.array_distinct("pivots")).alias("b")))
+            .select(F.col("set_key").alias("a"), F.explode("pivots").alias("b")))
 
 
 def _leaf_pairs(places: DataFrame, components: DataFrame, points: DataFrame) -> DataFrame:
@@ -313,8 +316,9 @@ def _leaf_pairs(places: DataFrame, components: DataFrame, points: DataFrame) ->
     open_places = (placed.groupBy("place")
                    .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
                         F.min_by("component", F.xxhash64("set_key")).alias("main"),
-                        F.bit_xor(F.xxhash64("set_key")).alias("members"))
-                   .where(f"low <> high and n > {PIVOTS - 1}")
+                        F.bit_xor(F.xxhash64("set_key")).alias("members"), F.size(_pivots()).alias("n_pivots"))
+                   # with at most one set that is no pivot, every pair has been compared
+                   .where("low <> high and n > n_pivots + 1")
                    .groupBy("members", "n").agg(F.min(F.struct("place", "main")).alias("one"))
                    .select("one.*", "n"))
     leaves = (placed.join(open_places, "place")
