@@ -34,6 +34,16 @@ def test_stats_equal_plain_python():
     assert [tuple(int(got[c][i]) for c in columns) for i in range(len(texts))] == [expected(t) for t in texts]
 
 
+def test_vocabulary_is_the_mean_over_windows():
+    rng = np.random.default_rng(7)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 300, n)) for n in (0, 1, 999, 1000, 1001, 2600)]
+    got = text_stats(pa.array(texts, pa.large_string()))
+    for i, words in enumerate(map(str.split, texts)):
+        windows = [words[at:at + 1000] for at in range(max(1, len(words) - 999))]
+        assert got["n_window_words"][i] == sum(map(len, windows))
+        assert got["n_window_distinct"][i] == sum(len(set(w)) for w in windows)
+
+
 def test_rules_keep_prose_and_drop_junk(spark):
     rng = np.random.default_rng(1)
 
@@ -41,12 +51,13 @@ def test_rules_keep_prose_and_drop_junk(spark):
         return ". ".join(" ".join(f"w{rng.integers(5000)}x" for _ in range(12)) for _ in range(n)) + "."
 
     rows = [(i, prose(10 + i % 7)) for i in range(300)]
+    rows.append((500, prose(5000)))  # as long as a book
     rows += [(1000 + i, prose(10).replace(" ", "### ")) for i in range(20)]
     rows += [(2000 + i, "same words again " * 60) for i in range(20)] + [(3000, None), (3001, ""), (None, prose(9))]
     got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(got) == len(rows)
     kept = {r.doc_id for r in got if r.kept}
-    assert kept == {None, *range(300)}
+    assert kept == {None, *range(300), 500}
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 

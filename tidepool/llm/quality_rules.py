@@ -24,7 +24,7 @@ RULES = {
     "capitals": ("try_divide(n_upper, n_upper + n_lower)", 0.15, 0.4),
     "repeated_words": ("try_divide(n_repeat_words, n_words)", 0.1, 0.3),
     "repeated_lines": ("try_divide(n_dup_lines, n_lines)", 0.05, 0.6),
-    "few_words_in_use": ("1 - try_divide(n_distinct_words, n_words)", 0.6, 0.8),
+    "few_words_in_use": ("1 - try_divide(n_window_distinct, n_window_words)", 0.6, 0.8),
     "no_sentences": ("n_words / (n_stops + 1)", 40.0, 150.0),
 }
 KEEP_FROM = 0.8

@@ -28,8 +28,12 @@ _COUNTED = {
     "n_lower": (np.arange(256) >= 97) & (np.arange(256) <= 122),
     "n_stops": _table(".?!"),
 }
-#: Columns of ``document_stats``, all long.
-STATS = ("n_words", *_COUNTED, "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_long_words")
+#: Words in the windows by which vocabulary is measured, so that it does not depend on a text's length.
+WINDOW_WORDS = 1000
+#: Columns of ``document_stats``, all long.  The last two sum over all windows of consecutive
+#: words, or the whole of a shorter text: their words, and the distinct ones of each.
+STATS = ("n_words", *_COUNTED, "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_long_words",
+         "n_window_words", "n_window_distinct")
 
 
 def _repeats(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,6 +49,20 @@ def _repeats(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndar
     return several, before
 
 
+def _window_distinct(values: np.ndarray, owner: np.ndarray, place: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Per text, the distinct words of each window, summed: a word counts where it is the window's first of its kind."""
+    order = np.lexsort((place, values, owner))
+    v, o, at = values[order], owner[order], place[order]
+    earlier = np.full(len(v), -1)
+    same = np.flatnonzero((v[1:] == v[:-1]) & (o[1:] == o[:-1])) + 1
+    earlier[same] = at[same - 1]
+    size = np.minimum(counts, WINDOW_WORDS)[o]
+    windows = np.minimum(at, counts[o] - size) - np.maximum(earlier, at - size)
+    total = np.zeros(len(counts), np.int64)
+    np.add.at(total, o, np.maximum(windows, 0))
+    return total
+
+
 def text_stats(texts: pa.Array) -> dict[str, np.ndarray]:
     """The columns of STATS for an Arrow array of texts without nulls."""
     words = Words(texts)
@@ -79,6 +97,9 @@ def text_stats(texts: pa.Array) -> dict[str, np.ndarray]:
     out["n_repeat_words"] = np.bincount(owner[np.cumsum(covered)[:-1] > 0], minlength=n)
     _, before = _repeats(words.hashes, owner)
     out["n_distinct_words"] = np.bincount(owner[~before], minlength=n)
+    size = np.minimum(words.counts, WINDOW_WORDS)
+    out["n_window_words"] = size * (words.counts - size + 1)
+    out["n_window_distinct"] = _window_distinct(words.hashes, owner, place, words.counts)
     out["n_long_words"] = np.bincount(owner[words.end - words.start > 15], minlength=n)
     return out
 
