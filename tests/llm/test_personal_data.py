@@ -4,7 +4,16 @@ import hashlib
 import random
 import re
 
-from tidepool.llm.personal_data import KINDS, PATTERNS, _valid, find_personal_data, known_spans, mask_personal_data
+from tidepool.llm.personal_data import (
+    KINDS,
+    PATTERNS,
+    SpanModel,
+    _valid,
+    all_spans,
+    find_personal_data,
+    known_spans,
+    mask_personal_data,
+)
 
 CARD = "4539578763621486"
 
@@ -42,6 +51,14 @@ def test_masking_leaves_nothing_known(spark):
     assert all(expected(t)[:4] == (0, 0, 0, 0) for t in got.values()) and got[121] is None
 
 
+def test_variants_beside_known_spans_are_read():
+    model = SpanModel()
+    model.fit([(f" 0{i}0 765432{i} ", [(KINDS.index("phone"), 1, 12)]) for i in range(10)])
+    text = "+49 30 1234567 / 030 7654321 / +49 30 7654321 / 040 1234567"
+    found = all_spans(text, known_spans(text), model)
+    assert sorted(text[s:e] for _, s, e in found) == sorted(text.split(" / "))
+
+
 def test_spans_of_random_strings_equal_plain_patterns():
     plain = PATTERNS | {"ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")}
     rng = random.Random(5)

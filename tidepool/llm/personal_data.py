@@ -220,11 +220,13 @@ def train_span_model(docs: DataFrame) -> SpanModel:
 
 def all_spans(text: str, known: list[Span], model: SpanModel) -> list[Span]:
     """Known spans and those that the model adds outside them."""
-    added = []
-    for m in STRETCH.finditer(text):
-        if _outside(known, m.start(), m.end()):
-            low, high = max(0, m.start() - 1), min(len(text), m.end() + 1)
+    added, free = [], 0
+    for start, end in [*sorted((s, e) for _, s, e in known), (len(text), len(text))]:
+        for m in STRETCH.finditer(text, free, max(free, start)):
+            # one more character on each side, unless a known span has it
+            low, high = max(free, m.start() - 1), min(start, m.end() + 1)
             added += [(k, low + s, low + e) for k, s, e, score in model.decode(text[low:high]) if score >= ADD_FROM]
+        free = max(free, end)
     return known + [s for i, s in enumerate(added) if _outside(known + added[:i], *s[1:])]
 
 
