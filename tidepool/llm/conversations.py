@@ -17,7 +17,6 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby, islice
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,19 +63,21 @@ def _pieces(faults: DataFrame, bits: int) -> DataFrame:
             .select("conv_id", "piece", "first_at", F.array_join("turns.kind", "").alias("kinds")))
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
-def _search_back(kinds: pd.Series, wanted: pd.Series, after: pd.Series, before: pd.Series) -> pd.Series:
+@F.arrow_udf(ArrayType(IntegerType()))
+def _search_back(kinds: pa.Array, wanted: pa.Array, after: pa.Array, before: pa.Array) -> pa.Array:
     """Costs before each piece, if those after it are as ``wanted``."""
-    known = [None if b is None else (tuple(a.tolist()), tuple(b.tolist())) for a, b in zip(after, before)]
-    return pd.Series([walk_back(k, tuple(w.tolist()), old) for k, w, old in zip(kinds, wanted, known)])
+    rows = zip(*(column.to_pylist() for column in (kinds, wanted, after, before)))
+    return pa.array([walk_back(k, tuple(w), b and (tuple(a), tuple(b))) for k, w, a, b in rows], pa.list_(pa.int32()))
 
 
-@F.pandas_udf(StructType().add("edits", "string").add("end", "integer").add("cost", "long"))
-def _trace_edits(kinds: pd.Series, after: pd.Series, state: pd.Series, last: pd.Series) -> pd.DataFrame:
+@F.arrow_udf(StructType().add("edits", "string").add("end", "integer").add("cost", "long"))
+def _trace_edits(kinds: pa.Array, after: pa.Array, state: pa.Array, last: pa.Array) -> pa.Array:
     """The edits of each piece from ``state`` on, the state after them and their cost."""
-    found = [trace(k, tuple(a.tolist()), s, e) for k, a, s, e in zip(kinds, after, state, last)]
-    return pd.DataFrame([(edits, end, cost_of(k, edits)) for k, (edits, end) in zip(kinds, found)],
-                        columns=["edits", "end", "cost"])
+    found = []
+    for k, a, s, ends in zip(*(column.to_pylist() for column in (kinds, after, state, last))):
+        edits, end = trace(k, tuple(a), s, ends)
+        found.append({"edits": edits, "end": end, "cost": cost_of(k, edits)})
+    return pa.array(found, pa.struct([("edits", pa.string()), ("end", pa.int32()), ("cost", pa.int64())]))
 
 
 def _settled(pieces: DataFrame, search: Callable[[DataFrame], DataFrame], used: str, neighbour: Column, guess: Column
@@ -141,11 +142,11 @@ def _apply_edits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _hash_conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))))
-    for conv_id, turns in groupby(rows, key=lambda row: row[0]):
+    turns = _repaired(row for batch in batches for row in batch.to_pylist())
+    for conv_id, rows in groupby(turns, key=lambda turn: turn[0]):
         digest = hashlib.sha256()
-        for i, (_, role, text) in enumerate(turns):
-            digest.update(f"{'\n' if i else ''}{role}:{text}".encode())
+        for _, n, role, text in rows:
+            digest.update(f"{'\n' if n else ''}{role}:{text}".encode())
         yield pa.record_batch({"conv_id": pa.array([conv_id], pa.int64()), "repaired_sha256": pa.array([digest.hexdigest()])})
 
 
@@ -179,18 +180,20 @@ class Repair:
                       F.array_join(F.sort_array(F.collect_list(F.struct("piece", "edits"))).getField("edits"), "").alias("audit")))
         return faults.join(edits, "conv_id")
 
-    def turns(self) -> DataFrame:
-        """The repaired turns: conv_id, n (from 0), role, text.
+    def _turns_and_edits(self) -> DataFrame:
+        """All turns of a conversation in one partition, in order, with a row of edits ahead of each piece.
 
-        All turns of a conversation lie in one partition, in order; they pass through in a
-        stream, so a long conversation needs time but no memory.
+        They pass through in a stream, so a long conversation needs time but no memory.
         """
         edits = self._pieces.select("conv_id", F.col("first_at").alias("at"), F.lit("").alias("role"), F.lit("").alias("text"), "edits")
         rows = self._turns.select("conv_id", "at", "role", "text", F.lit(None).cast("string").alias("edits")).unionByName(edits)
-        return map_arrow(rows.repartition("conv_id").sortWithinPartitions("conv_id", "at", F.col("edits").isNull()),
-                         _apply_edits, "conv_id long, n long, role string, text string")
+        return rows.repartition("conv_id").sortWithinPartitions("conv_id", "at", F.col("edits").isNull())
+
+    def turns(self) -> DataFrame:
+        """The repaired turns: conv_id, n (from 0), role, text."""
+        return map_arrow(self._turns_and_edits(), _apply_edits, "conv_id long, n long, role string, text string")
 
     def fingerprints(self) -> DataFrame:
         """SHA-256 of each repaired conversation, written as lines ``role:text``; those left
         without any turn have none."""
-        return map_arrow(self.turns(), _hash_conversations, "conv_id long, repaired_sha256 string")
+        return map_arrow(self._turns_and_edits(), _hash_conversations, "conv_id long, repaired_sha256 string")
