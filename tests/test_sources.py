@@ -40,15 +40,6 @@ def test_lenient_skips_long_pads_short(spark, folder):
     assert got == [("1", "2", "3"), ("4", "5", None)]
 
 
-def test_table_folder_names_by_stem(spark, folder):
-    _write(os.path.join(folder, "Users.csv"), "a,b\n1,2\n")
-    _write(os.path.join(folder, "songs.csv"), "a,b\n3,4\n5,6\n")
-    _write(os.path.join(folder, "notes.txt"), "x")
-    schema = StructType([StructField("a", StringType()), StructField("b", StringType())])
-    tables = files.read_table_folder(spark, folder, schema)
-    assert sorted(tables) == ["songs", "users"] and tables["songs"].count() == 2
-
-
 def test_documents_whole_and_lines(spark, folder):
     _write(os.path.join(folder, "a.html"), "<p>one</p>\n<p>two</p>\n")
     _write(os.path.join(folder, "b.txt"), "skip")

@@ -65,17 +65,6 @@ def read_csv_lenient(spark: SparkSession, path: str, schema: StructType) -> Data
     return df.where(F.col(extra).isNull()).drop(extra)
 
 
-def read_table_folder(spark: SparkSession, prefix: str, schema: StructType) -> dict[str, DataFrame]:
-    """One table per ``*.csv`` file directly under a folder, named by its lower-cased stem."""
-    tables = {}
-    for path in fs.list_files(spark, prefix, ".csv"):
-        name = path.rsplit("/", 1)[-1][: -len(".csv")].lower()
-        tables[name] = read_csv_lenient(spark, path, schema)
-    if not tables:
-        raise FileNotFoundError(f"no .csv files under {prefix}")
-    return tables
-
-
 def read_documents(spark: SparkSession, path: str, glob: str = "*.html", skip_unreadable: bool = True
                    ) -> DataFrame:
     """One row per matching file of a folder (not recursive), read whole.
