@@ -14,9 +14,11 @@ from pyspark.sql.types import (BooleanType, FloatType, IntegerType, LongType, St
                                StructType)
 
 from tidepool.operators import serving as ops
-from tidepool.session import read_table, work_path
+from tidepool.session import checkpoint_root, read_table, table_path, work_path
+from tidepool.sources import fs
 from tidepool.sources.files import conform
-from tidepool.sources.store import committed_versions, read_store, upsert_by_key
+from tidepool.sources.store import newest_manifest, read_store, upsert_by_key
+from tidepool.sources.text_index import TextSearch
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +47,7 @@ TRACK_SCHEMA = StructType([
     StructField("track_genre", StringType()),
 ])
 INDEX_NAME = "songs"
+TEXT_FIELDS = ["track_name", "album_name", "artists"]
 
 
 def load_track_index(spark: SparkSession, tracks: DataFrame, store_root: str, recreate: bool = True,
@@ -62,12 +65,27 @@ def load_track_index(spark: SparkSession, tracks: DataFrame, store_root: str, re
     return store
 
 
+def _store_root(spark: SparkSession, folder: str, store_root: str | None = None) -> str:
+    """Where the catalogue is stored: at ``store_root``, or in a store that all jobs on the same
+    delivery of the catalogue share.  It is loaded if it holds nothing yet."""
+    root = store_root or (f"{checkpoint_root(spark)}/tidepool-work/"
+                          f"track-index-{fs.delivery_id(spark, table_path(folder, 'tracks'))}")
+    if not newest_manifest(spark, root):
+        try:
+            load_track_index(spark, read_table(spark, folder, "tracks"), root)
+        except FileExistsError:
+            log.info("another job has loaded %s meanwhile", root)
+    return root
+
+
 def _store(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """The store at ``store_root`` when it holds a committed version; otherwise the
-    catalogue of ``folder`` is loaded into it (or into a fresh store) first."""
-    if store_root and committed_versions(spark, store_root):
-        return read_store(spark, store_root)
-    return load_track_index(spark, read_table(spark, folder, "tracks"), store_root or work_path(spark, "track-index"))
+    return read_store(spark, _store_root(spark, folder, store_root))
+
+
+def track_search(spark: SparkSession, folder: str, store_root: str | None = None) -> TextSearch:
+    """Full-text search over the stored catalogue; its index lies beside the store."""
+    root = _store_root(spark, folder, store_root)
+    return TextSearch(spark, root, f"{root}-text", "track_id", TEXT_FIELDS)
 
 
 def track_index_load(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
@@ -111,13 +129,12 @@ def search_genre(spark: SparkSession, folder: str, query: str, store_root: str |
 
 def search_track_names(spark: SparkSession, folder: str, query: str, store_root: str | None = None) -> DataFrame:
     """Full-text search on song names: any shared word, case ignored."""
-    return ops.search_any_token(_store(spark, folder, store_root), "track_name", query, ["track_id", "track_name"])
+    return track_search(spark, folder, store_root).any_token("track_name", query, ["track_id", "track_name"])
 
 
 def search_tracks_ranked(spark: SparkSession, folder: str, query: str, store_root: str | None = None) -> DataFrame:
     """Relevance search over song names, albums and artists, best match first."""
-    return ops.search_ranked(_store(spark, folder, store_root), ["track_name", "album_name", "artists"], query,
-                             ["track_id", "track_name", "album_name", "artists"])
+    return track_search(spark, folder, store_root).ranked(query, ["track_id", *TEXT_FIELDS])
 
 
 def distinct_genres(spark: SparkSession, folder: str) -> DataFrame:

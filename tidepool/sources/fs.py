@@ -4,6 +4,7 @@ on local disk, HDFS and object stores."""
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,29 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
         return []
     return sorted(s.getPath().toString() for s in fs.listStatus(p)
                   if s.isFile() and s.getPath().getName().endswith(suffix))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file; the folder of ``target`` is made if needed, and ``target`` must be new."""
+    fs, p = _fs(spark, target)
+    fs.mkdirs(p.getParent())
+    if fs.exists(p) or not fs.rename(_fs(spark, source)[1], p):
+        raise FileExistsError(f"cannot move {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all, and replaces none."""
+    fs, p = _fs(spark, f"{path}-{uuid.uuid4().hex}.tmp")
+    stream = fs.create(p)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    move(spark, p.toString(), path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
