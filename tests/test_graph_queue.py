@@ -8,6 +8,7 @@ import pytest
 from tidepool.operators import graph
 from tidepool.operators.queue import decode_urls, parser_stage
 from tidepool.plans import crawl
+from tidepool.sources.store import newest_manifest
 
 HOST = "en.wikinet.example"
 
@@ -93,6 +94,13 @@ def test_bfs_against_python(spark, request, which):
     assert got == want_disc
 
 
+def test_a_level_reads_only_its_pages(spark, sf001):
+    url = spark.read.parquet(os.path.join(sf001, "web_pages.parquet")).select("url").limit(1)
+    store = newest_manifest(spark, crawl.page_store(spark, sf001))
+    read = {f.rsplit("/", 2)[-2] for f in crawl.links_from(spark, sf001)(url).inputFiles()}
+    assert len(store.folders) == 8 and len([f for f in read if f.startswith("_part=")]) == 1
+
+
 def _py_urls(body):
     import json
 

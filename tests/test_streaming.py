@@ -9,6 +9,7 @@ from tidepool.plans import events as event_plan
 from tidepool.plans import pages as page_plan
 from tidepool.session import work_path
 from tidepool.streaming import history, logs, queue
+from tidepool.streaming.runner import run_available
 
 
 def _paths(spark, name):
@@ -36,6 +37,19 @@ def test_first_seen_stream(spark, request, which):
     assert again.count() == len(want)
 
 
+def test_first_seen_over_several_batches(spark):
+    base = work_path(spark, "seen-batches")
+    for i, rows in enumerate([[(5, "a"), (3, "a"), (4, "b")], [(1, "a"), (9, "c"), (8, "c")], [(2, "c"), (0, "b"), (7, "d")]]):
+        spark.createDataFrame(rows, "msg_id long, url string").coalesce(1).write.parquet(f"{base}/in/{i}.parquet")
+    stream = (spark.readStream.schema("msg_id long, url string").option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(f"{base}/in"))
+    batches = []
+    for _ in range(2):
+        run_available(queue.first_seen(stream).writeStream.outputMode("update").foreachBatch(
+            lambda batch, _: batches.append(sorted(map(tuple, batch.collect())))), f"{base}/checkpoint")
+    assert [b for b in batches if b] == [[("a", 3), ("b", 4)], [("c", 8)], [("d", 7)]]
+
+
 def test_link_publish(spark, sf001):
     sink, ck = _paths(spark, "links")
     got = queue.link_message_publish(spark, sf001, parser_queue=sink, checkpoint=ck).toPandas()

@@ -9,6 +9,7 @@ number of levels and a lost executor only recomputes the current level.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +17,18 @@ from pyspark.sql import functions as F
 from tidepool.session import checkpoint_root
 
 
-def reachable_pages(edges: DataFrame, seeds: DataFrame, max_depth: int = 2) -> DataFrame:
+def reachable_pages(edges: DataFrame | Callable[[DataFrame], DataFrame], seeds: DataFrame, max_depth: int = 2) -> DataFrame:
     """Pages within ``max_depth - 1`` hops of the seeds, each once at its minimum depth.
 
-    ``edges`` holds (src, dst); ``seeds`` holds url.  Seeds are included at depth 0
-    whether or not they have a stored page.
+    ``edges`` holds (src, dst), or is a function that gives the edges from some pages (url);
+    ``seeds`` holds url.  Seeds are included at depth 0 whether or not they have a stored page.
     """
-    checkpoint_root(edges.sparkSession)
+    checkpoint_root(seeds.sparkSession)
+    links = edges if callable(edges) else lambda pages: edges.join(pages.withColumnRenamed("url", "src"), "src", "left_semi")
     visited = seeds.select("url").distinct().withColumn("depth", F.lit(0)).checkpoint()
     frontier = visited
     for depth in range(1, max_depth):
-        nxt = (frontier.join(edges, frontier["url"] == edges["src"])
-               .select(F.col("dst").alias("url")).distinct()
+        nxt = (links(frontier.select("url")).select(F.col("dst").alias("url")).distinct()
                .join(visited.select("url"), "url", "left_anti")
                .withColumn("depth", F.lit(depth)).checkpoint())
         if nxt.isEmpty():
@@ -37,16 +38,10 @@ def reachable_pages(edges: DataFrame, seeds: DataFrame, max_depth: int = 2) -> D
     return visited
 
 
-def discovered_links(edges: DataFrame, seeds: DataFrame, max_depth: int = 2) -> DataFrame:
+def discovered_links(edges: DataFrame | Callable[[DataFrame], DataFrame], seeds: DataFrame, max_depth: int = 2) -> DataFrame:
     """URLs linked from the visited pages, seeds excluded, with their shortest depth
-    (1 to ``max_depth``)."""
-    visited = reachable_pages(edges, seeds, max_depth)
-    targets = (visited.join(edges, visited["url"] == edges["src"])
-               .select(F.col("dst").alias("url"), (F.col("depth") + 1).alias("depth")))
-    best = targets.groupBy("url").agg(F.min("depth").alias("depth"))
-    known = visited.select("url", F.col("depth").alias("_known"))
-    out = best.join(known, "url", "left").select("url", F.coalesce("_known", "depth").alias("depth"))
-    return out.join(seeds.select("url"), "url", "left_anti").select("url", F.col("depth").cast("int"))
+    (1 to ``max_depth``): what a crawl of one more hop would visit."""
+    return reachable_pages(edges, seeds, max_depth + 1).where(F.col("depth") > 0)
 
 
 def page_importance(links: DataFrame, damping: float = 0.85, precision: float = 0.005, hops: int = 2) -> DataFrame:

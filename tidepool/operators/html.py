@@ -24,6 +24,12 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # A paragraph left open ends where one of these begins.
 ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2",
                   "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
+# Elements that the end tag of a smaller element, such as span, cannot close.
+BLOCKS = ENDS_PARAGRAPH | {"body", "button", "caption", "center", "dd", "details", "dt", "figcaption", "figure", "head", "html",
+                           "iframe", "li", "noscript", "object", "script", "select", "style", "summary", "tbody", "td",
+                           "template", "textarea", "tfoot", "th", "thead", "title", "tr"}
+# Elements that end at their end tag even if a block was opened inside, which stays open.
+FORMATTING = {"b", "big", "code", "em", "font", "i", "nobr", "s", "small", "strike", "strong", "tt", "u"}
 CONTENT_ID = "mw-content-text"
 CATLINKS_ID = "mw-normal-catlinks"
 # Elements whose text is left out of the content text.
@@ -125,11 +131,25 @@ class PageParser(HTMLParser):
                     self.stack.pop()
                 return
 
+    def _end_inline(self, tag):
+        """End an element within a line, but no block that was opened inside it."""
+        in_block = False
+        for frame in reversed(self.stack):
+            if frame.tag == tag:
+                if not in_block:
+                    self._close_to(tag)
+                elif tag in FORMATTING:
+                    frame.tag = "#ended"
+                return
+            in_block = in_block or frame.tag in BLOCKS
+
     def handle_endtag(self, tag):
         if tag == "a":
             self._end_anchor()
-        else:
+        elif tag in BLOCKS:
             self._close_to(tag)
+        else:
+            self._end_inline(tag)
 
     def handle_data(self, data):
         top = self.stack[-1]
@@ -162,6 +182,9 @@ PAGE_FIELDS = [
 ]
 
 
+ANCHOR_FIELDS = ["anchor_href", "anchor_hreflang", "anchor_title"]
+
+
 def parse_page(html: str | None, content_id: str = CONTENT_ID, catlinks_id: str = CATLINKS_ID) -> dict:
     """Extract the page fields from one document; a parser failure is flagged."""
     out = {"title": None, "canonical_state": 0, "canonical_href": None, "anchor_href": [],
@@ -192,8 +215,10 @@ def parse_page(html: str | None, content_id: str = CONTENT_ID, catlinks_id: str
 
 
 def parse_pages(df: DataFrame, html: str = "html", keep: list[str] | None = None,
-                content_id: str = CONTENT_ID, catlinks_id: str = CATLINKS_ID) -> DataFrame:
-    """Add the parsed page fields to each row; only ``keep`` columns pass through.
+                content_id: str = CONTENT_ID, catlinks_id: str = CATLINKS_ID,
+                fields: list[str] | None = None) -> DataFrame:
+    """Add the parsed page fields to each row, all or those named in ``fields``; only ``keep``
+    columns pass through.
 
     ``content_id`` and ``catlinks_id`` name the ids of the content and category
     elements (div elements).
@@ -203,8 +228,9 @@ def parse_pages(df: DataFrame, html: str = "html", keep: list[str] | None = None
     ship_package(df.sparkSession)
     keep = keep if keep is not None else [c for c in df.columns if c != html]
     src = df.select(*keep, html)
-    out_schema = StructType([src.schema[c] for c in keep] + PAGE_FIELDS)
-    names = [f.name for f in PAGE_FIELDS]
+    wanted = [f for f in PAGE_FIELDS if fields is None or f.name in fields]
+    out_schema = StructType([src.schema[c] for c in keep] + wanted)
+    names = [f.name for f in wanted]
 
     def run(batches):
         for pdf in batches:

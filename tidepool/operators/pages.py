@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tidepool.functions.columns import strip_ws
 from tidepool.functions.urls import (absolute_root_relative, archive_file_name, article_candidate,
                                      base_url, export_file_name, is_article_url, is_internal_article_href)
-from tidepool.operators.html import anchors, parse_pages
+from tidepool.operators.html import ANCHOR_FIELDS, anchors, parse_pages
 from tidepool.operators.relational import keep_last
 from tidepool.operators.text import WORD_TOKEN
 from tidepool.sources.fs import qualified
@@ -46,13 +46,13 @@ def page_metadata(pages: DataFrame, processed_at: str, processed_by: str) -> Dat
 
 def page_text(pages: DataFrame) -> DataFrame:
     """Text of div#mw-content-text without script, style, sup and ref elements."""
-    p = parse_pages(pages, keep=["url", "fetched_at"])
+    p = parse_pages(pages, keep=["url", "fetched_at"], fields=["content_text"])
     return p.select("url", "fetched_at", F.col("content_text").alias("text"))
 
 
 def words_by_length(pages: DataFrame) -> DataFrame:
     """Per page the distinct all-ASCII-letter words of its whole text, longest first."""
-    p = parse_pages(latest_fetch(pages), keep=["url"])
+    p = parse_pages(latest_fetch(pages), keep=["url"], fields=["document_text"])
     words = F.regexp_extract_all(F.lower(F.col("document_text")), F.lit(WORD_TOKEN), 0)
     kept = F.array_distinct(F.filter(words, lambda w: w.rlike("^[a-z]+$")))
     exploded = p.select("url", F.explode(kept).alias("word")).withColumn("length", F.length("word"))
@@ -62,7 +62,7 @@ def words_by_length(pages: DataFrame) -> DataFrame:
 
 def extract_links(pages: DataFrame, host: str) -> DataFrame:
     """Every <a href> of each page in document order, root-relative links made absolute."""
-    p = anchors(parse_pages(pages, keep=["url", "fetched_at"]))
+    p = anchors(parse_pages(pages, keep=["url", "fetched_at"], fields=ANCHOR_FIELDS))
     with_href = F.filter(F.col("anchors"), lambda a: a["href"].isNotNull())
     e = p.select("url", "fetched_at", F.posexplode(with_href).alias("pos", "a"))
     return e.select("url", "fetched_at", F.col("pos").cast("int").alias("pos"),
@@ -79,7 +79,12 @@ def article_links(links: DataFrame, host: str, link: str = "link") -> DataFrame:
 
 def internal_links(pages: DataFrame, host: str) -> DataFrame:
     """Distinct edges (src, dst) from root-relative article hrefs without a colon."""
-    p = anchors(parse_pages(latest_fetch(pages), keep=["url"]))
+    return links_of_latest(latest_fetch(pages), host)
+
+
+def links_of_latest(pages: DataFrame, host: str) -> DataFrame:
+    """``internal_links`` of pages that have one row per URL."""
+    p = anchors(parse_pages(pages, keep=["url"], fields=ANCHOR_FIELDS))
     e = p.select(F.col("url").alias("src"), F.explode("anchors").alias("a"))
     href = F.col("a.href")
     return (e.where(href.isNotNull() & is_internal_article_href(href))
@@ -91,7 +96,7 @@ def language_links(pages: DataFrame) -> DataFrame:
 
     Empty codes and names are skipped; the last link per code wins.
     """
-    p = anchors(parse_pages(latest_fetch(pages), keep=["url"]))
+    p = anchors(parse_pages(latest_fetch(pages), keep=["url"], fields=ANCHOR_FIELDS))
     e = p.select("url", F.posexplode("anchors").alias("pos", "a")).where(F.col("a.hreflang").isNotNull())
     named = e.select("url", "pos", F.col("a.hreflang").alias("code"),
                      F.substring_index(F.coalesce(F.col("a.title"), F.lit("")), " – ", 1).alias("name"))
