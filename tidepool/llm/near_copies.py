@@ -38,6 +38,8 @@ GATHERED = 1_000_000
 #: Sets in one leaf of a meeting place.
 LEAF = 1024
 PIVOTS = 6
+#: Meeting places of a set that travel with it, to tell where it met another before.
+FIRST_PLACES = 16
 #: Bits of the fixed-size map (16 MB) of the sets that stay after the first step.
 MAP_BITS = 27
 
@@ -164,6 +166,12 @@ def _sum_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"set_key": pa.array(found), "n_shared": pa.array(total)})
 
 
+def _packed_point(shingles: np.ndarray) -> bytes:
+    """Size of a set and its point, in as many bytes a group as the largest count needs."""
+    counts = count_vector(shingles)
+    return np.uint32(len(shingles)).tobytes() + counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
 def _build_points(stays):
     """Points and shingles of the texts whose set is marked in the broadcast map ``stays``."""
 
@@ -176,8 +184,7 @@ def _build_points(stays):
                     key = _set_key(s)
                     bit = key & ((1 << MAP_BITS) - 1)
                     if marks[bit >> 6] >> np.uint64(bit & 63) & np.uint64(1):
-                        point = np.append(count_vector(s), len(s)).astype(np.int32)
-                        out.append((doc_id, key, point.tobytes(), s.tobytes()))
+                        out.append((doc_id, key, _packed_point(s), s.tobytes()))
             if out:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(
                     zip(*out), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
@@ -203,9 +210,13 @@ def _list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     "needed": pa.array(np.full(n, len(shingles) // 4 + 1 - n, np.int32))})
 
 
-def _points_of(column: pa.Array) -> np.ndarray:
-    raw = b"".join(column.to_pylist())
-    return np.frombuffer(raw, np.int32).reshape(-1, GROUPS + 1)
+def _points_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Group counts and sizes of packed points."""
+    packed = column.to_pylist()
+    counts = np.empty((len(packed), GROUPS), np.int32)
+    for row, point in zip(counts, packed):
+        row[:] = np.frombuffer(point, f"u{len(point) // GROUPS}", offset=4)
+    return counts, np.array([int.from_bytes(point[:4], "little") for point in packed], np.int64)
 
 
 def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,8 +224,8 @@ def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 8192):
             part = batch.slice(at, 8192)
-            a, b = _points_of(part.column("point_a")), _points_of(part.column("point_b"))
-            keep = may_link(np.minimum(a[:, :-1], b[:, :-1]).sum(axis=1), a[:, -1], b[:, -1])
+            (a, size_a), (b, size_b) = _points_of(part.column("point_a")), _points_of(part.column("point_b"))
+            keep = may_link(np.minimum(a, b).sum(axis=1), size_a, size_b)
             yield part.select(["a", "b"]).filter(pa.array(keep))
 
 
@@ -229,19 +240,33 @@ def _verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _first_places(column: pa.Array) -> np.ndarray:
+    out = np.full((len(column), FIRST_PLACES), np.iinfo(np.int64).max)
+    for row, places in zip(out, column.to_pylist()):
+        row[:len(places)] = places
+    return out
+
+
 def _join_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search an R-tree of one leaf's points with those of another."""
+    """Search an R-tree of one leaf's points with those of another.
+
+    Two sets may share many places.  Where both are known to have met in a smaller one, they
+    are left out, so that a pair comes out once or a few times, and always in its smallest.
+    """
     for batch in batches:
-        for left, right in zip(batch.column("left"), batch.column("right")):
-            sides = []
-            for side in (left.values, right.values):
-                points = _points_of(side.field("point"))
-                sides.append((points[:, :-1], points[:, -1], side.field("set_key").to_numpy(),
-                              side.field("component").to_numpy()))
-            (counts, sizes, key_a, part_a), (tree_counts, tree_sizes, key_b, part_b) = sides
+        for place, left, right in zip(batch.column("place").to_pylist(), batch.column("left"), batch.column("right")):
+            (counts, sizes), (tree_counts, tree_sizes) = (_points_of(side.values.field("point")) for side in (left, right))
+            key_a, key_b = (side.values.field("set_key").to_numpy() for side in (left, right))
+            part_a, part_b = (side.values.field("component").to_numpy() for side in (left, right))
+            met_a, met_b = (_first_places(side.values.field("firsts")) for side in (left, right))
             q, p = CountTree(tree_counts, tree_sizes).candidates(counts, sizes)
             apart = part_a[q] != part_b[p]
-            yield pa.record_batch({"a": pa.array(key_a[q[apart]]), "b": pa.array(key_b[p[apart]])})
+            q, p = q[apart], p[apart]
+            for at in range(0, len(q), 4096):
+                a, b = q[at:at + 4096], p[at:at + 4096]
+                before = (met_a[a][:, :, None] == met_b[b][:, None, :]) & (met_a[a] < place)[:, :, None]
+                new = ~before.any(axis=(1, 2))
+                yield pa.record_batch({"a": pa.array(key_a[a[new]]), "b": pa.array(key_b[b[new]])})
 
 
 def _with_both(pairs: DataFrame, points: DataFrame, column: str) -> DataFrame:
@@ -321,16 +346,17 @@ def _leaf_pairs(places: DataFrame, components: DataFrame, points: DataFrame) ->
                    .where("low <> high and n > n_pivots + 1")
                    .groupBy("members", "n").agg(F.min(F.struct("place", "main")).alias("one"))
                    .select("one.*", "n"))
+    firsts = places.groupBy("set_key").agg(F.slice(F.sort_array(F.collect_list("place")), 1, FIRST_PLACES).alias("firsts"))
     leaves = (placed.join(open_places, "place")
               .withColumn("aside", F.col("component") != F.col("main"))
               .withColumn("leaf", F.pmod(F.xxhash64("set_key"), F.ceil(F.col("n") / LEAF)))
-              .join(points.select("set_key", "point"), "set_key")
+              .join(points.select("set_key", "point").join(firsts, "set_key"), "set_key")
               .groupBy("place", "aside", "leaf")
-              .agg(F.collect_list(F.struct("set_key", "component", "point")).alias("members")))
+              .agg(F.collect_list(F.struct("set_key", "component", "point", "firsts")).alias("members")))
     leaves = saved(leaves, "leaves")
     left = leaves.where("aside").select("place", F.col("leaf").alias("l"), F.col("members").alias("left"))
     right = leaves.select("place", F.col("leaf").alias("r"), "aside", F.col("members").alias("right"))
-    return map_arrow(left.join(right, "place").where("not aside or l <= r").select("left", "right"),
+    return map_arrow(left.join(right, "place").where("not aside or l <= r").select("place", "left", "right"),
                      _join_leaves, "a long, b long")
 
 
