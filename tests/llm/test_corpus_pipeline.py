@@ -21,3 +21,10 @@ def test_stages_take_an_empty_table(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd).count() == 0
+
+
+def test_columns_named_like_the_mix(spark, odd):
+    docs = (spark.read.parquet(f"{odd}/documents.parquet").limit(60)
+            .withColumns({"rate": F.lit("x"), "copy": F.lit(0), "doc": F.lit(1)}))
+    mixed = corpus_pipeline.mix_languages(spark, docs, odd)
+    assert sorted(mixed.columns) == sorted(docs.columns) and mixed.where("copy >= 1 and rate > 0").count() == mixed.count()

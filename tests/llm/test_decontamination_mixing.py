@@ -1,6 +1,7 @@
 """Benchmark leaks and mixing rates on made-up rows."""
 
 import numpy as np
+import pytest
 from tidepool.llm.decontamination import align, find_leaks
 from tidepool.llm.mixing import mixing_rates
 
@@ -72,3 +73,9 @@ def test_rates_meet_the_targets(spark):
     total = sum(r.n_tokens for r in got)
     assert abs(sum(r.rate * r.n_tokens * r.p_de for r in got) - 0.75 * total) < 0.01 * total
     assert mixing_rates(spark.createDataFrame([], "doc_id long, text string, lang string"), {"de": 1.0}).count() == 0
+
+
+def test_a_domain_without_documents_is_refused(spark):
+    docs = spark.createDataFrame([(1, "the cat", "en"), (2, "le chat", "fr")], "doc_id long, text string, lang string")
+    with pytest.raises(ValueError):
+        mixing_rates(docs, {"en": 1.0, "it": 1.0})

@@ -70,3 +70,8 @@ def test_spans_of_random_strings_equal_plain_patterns():
 
 def test_long_runs_take_linear_time():
     assert known_spans("a" * 2_000_000 + " " + "7" * 2_000_000 + "é@") == []
+
+
+def test_thousands_of_leading_zeros():
+    text = "0" * 5000 + ".1.1.1 and " + "9" * 5000 + ".1.1.1"
+    assert [(kind, start, end) for kind, start, end in known_spans(text) if kind == KINDS.index("ip")] == [(KINDS.index("ip"), 0, 5006)]

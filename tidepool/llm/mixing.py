@@ -7,6 +7,7 @@ finds a non-negative rate per document with which the expected tokens add up as
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ from tidepool.llm.scratch import map_arrow, saved
 from tidepool.llm.words import NON_LETTERS, Words, text_blocks
 from tidepool.session import read_table
 
+log = logging.getLogger(__name__)
+
 #: Labelled documents to learn from at most: the rows with the smallest hash of their id.
 TRAINING_ROWS = 20_000
 HASH_BITS = 14
@@ -92,18 +95,31 @@ def fit_rates(members: DataFrame, targets: list[float]) -> Column:
             break
         move = sum((x * F.lit(g / m) for x, g, m in zip(p, gap, mass)), F.lit(0.0))
         rate = F.greatest(F.lit(0.0), rate - move)
+    else:
+        log.warning("after %d steps a share still misses its target by %.4f", MAX_STEPS, max(map(abs, gap)) / total)
     return rate
 
 
+def supported_weights(docs: DataFrame, weights: dict[str, float], domain: str = "lang") -> dict[str, float]:
+    """The weights of the domains that ``docs`` has; all of them if it has none."""
+    found = {r[0] for r in docs.where(F.col(domain).isin(list(weights))).select(domain).distinct().collect()}
+    if set(weights) - found:
+        log.warning("no documents in %s: their share goes to the others", sorted(set(weights) - found))
+    return {d: w for d, w in weights.items() if d in found} or weights
+
+
 def mixing_rates(docs: DataFrame, weights: dict[str, float], domain: str = "lang") -> DataFrame:
     """``docs`` (doc_id, text, and a column that names the domain) -> doc_id, n_tokens, rate.
 
     ``rate`` is how many times the document is to be taken on average, so that the
     expected tokens keep their sum and are shared out by ``weights``.  The domain column
     only serves to learn from, on a bounded sample; rows with another or no domain, and
-    null or empty texts, get a rate from their posterior like all others.
+    null or empty texts, get a rate from their posterior like all others.  A domain that no
+    row is labelled with cannot be told from the others, and is refused.
     """
     domains = sorted(weights)
+    if supported_weights(docs, weights, domain) != weights:
+        raise ValueError(f"no documents to learn some of these domains from: {domains}")
     place = F.array_position(F.array(*map(F.lit, domains)), F.col(domain)).cast("int") - 1
     known = (docs.where(F.col(domain).isin(domains) & F.col("doc_id").isNotNull())
              .select("doc_id", place.alias("domain_at")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
@@ -116,4 +132,5 @@ def mixing_rates(docs: DataFrame, weights: dict[str, float], domain: str = "lang
 
 def documents_mixing_rates(spark, folder: str) -> DataFrame:
     """Rates that bring the whole ``documents`` table to LANGUAGE_TARGETS."""
-    return mixing_rates(read_table(spark, folder, "documents"), LANGUAGE_TARGETS)
+    docs = read_table(spark, folder, "documents")
+    return mixing_rates(docs, supported_weights(docs, LANGUAGE_TARGETS))

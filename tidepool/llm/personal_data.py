@@ -58,7 +58,8 @@ def _valid(kind: str, match: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in match.split("."))
+        parts = [p.lstrip("0") or "0" for p in match.split(".")]
+        return all(len(p) <= 3 and int(p) <= 255 for p in parts)
     digits = re.sub("[^0-9]", "", match)
     return 16 <= len(digits) <= 19 and _passes_luhn(digits) if kind == "card" else 8 <= len(digits) <= 15
 
