@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.decontamination import find_leaks
-from tidepool.llm.mixing import LANGUAGE_TARGETS, mixing_rates
+from tidepool.llm.mixing import LANGUAGE_TARGETS, mixing_rates, supported_weights
 from tidepool.llm.near_copies import near_copy_groups
 from tidepool.llm.personal_data import mask_personal_data
 from tidepool.llm.quality_rules import judge_quality
@@ -52,9 +52,10 @@ def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Take each document as often as its rate says, so that languages meet their targets.
 
     The part of a rate after the decimal point is the chance of one more copy, drawn from
-    a hash of the doc_id.  Adds the columns rate and copy (from 1).
+    a hash of the doc_id.  Adds the columns rate and copy (from 1), in place of any of these names.
     """
-    rates = mixing_rates(docs, LANGUAGE_TARGETS).select("doc_id", "rate")
+    docs = docs.drop("rate", "copy")
+    rates = mixing_rates(docs, supported_weights(docs, LANGUAGE_TARGETS)).select("doc_id", "rate")
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 20)) / (1 << 20)
     copies = F.floor(F.col("rate") + drawn).cast("int")
     return (docs.join(rates, "doc_id").where(copies > 0)
