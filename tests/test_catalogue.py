@@ -71,35 +71,20 @@ def test_bulk_export(spark, sf001):
     assert json.loads(first.action) == {"index": {"_index": "songs", "_id": src.sort_values("id").iloc[0].track_id}}
     doc = json.loads(first.doc)
     assert set(doc) == set(src.columns)
+    ids = pairs.id.tolist()
+    assert _ids_by_file(out) == [ids[i:i + 1000] for i in range(0, len(ids), 1000)]
+
+
+def _ids_by_file(out):
+    """Document ids of each bulk file, in order of their names."""
     root = out.replace("file:", "")
-    total = 0
-    for d in sorted(os.listdir(root)):
-        if not d.startswith("batch="):
-            continue
-        parts = [f for f in os.listdir(os.path.join(root, d)) if f.startswith("part-")]
-        assert len(parts) == 1
-        lines = open(os.path.join(root, d, parts[0]), encoding="utf-8").read().splitlines()
-        n = len(lines) // 2
-        assert n <= 1000
-        b = int(d.split("=")[1])
-        ids = [json.loads(x)["id"] for x in lines[1::2]]
-        assert ids == sorted(ids) and set(pairs[pairs.batch == b].id) == set(ids)
-        total += n
-    assert total == len(src)
-
-
-def test_bulk_files_one_per_batch(spark):
-    df = spark.range(2500).select(F.col("id"), F.concat(F.lit("t"), (F.col("id") % 700).cast("string")).alias("track_id"))
-    pairs = ops.bulk_pairs(df.repartition(5), "songs", "track_id", "id", 1000)
+    return [[json.loads(x)["id"] for x in open(os.path.join(root, f), encoding="utf-8").read().splitlines()[1::2]]
+            for f in sorted(os.listdir(root)) if f.startswith("part-")]
+
+
+def test_bulk_files_one_per_batch(spark, monkeypatch):
+    monkeypatch.setattr(ops, "FILES_PER_TASK", 2)
+    df = spark.range(6500).select(F.col("id"), F.concat(F.lit("t"), (F.col("id") % 700).cast("string")).alias("track_id"))
     out = work_path(spark, "bulk-batches")
-    ops.write_bulk_files(pairs, out, 1000)
-    root = out.replace("file:", "")
-    sizes = {}
-    for d in os.listdir(root):
-        if d.startswith("batch="):
-            parts = [f for f in os.listdir(os.path.join(root, d)) if f.startswith("part-")]
-            lines = open(os.path.join(root, d, parts[0]), encoding="utf-8").read().splitlines()
-            ids = [json.loads(x)["id"] for x in lines[1::2]]
-            assert len(parts) == 1 and ids == sorted(ids)
-            sizes[int(d.split("=")[1])] = len(ids)
-    assert sizes == {0: 1000, 1: 1000, 2: 500}
+    ops.write_bulk_files(ops.bulk_pairs(df.repartition(5), "songs", "track_id", "id", 1000), out, 1000)
+    assert _ids_by_file(out) == [list(range(i, min(i + 1000, 6500))) for i in range(0, 6500, 1000)]

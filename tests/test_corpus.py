@@ -4,6 +4,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from tidepool.operators import text as ops
 from tidepool.plans import corpus as plan
@@ -96,3 +97,11 @@ def test_rule_counts_match_tags(spark, sf001):
     users = pd.read_parquet(os.path.join(sf001, "listeners.parquet"))
     assert sum(counts.values()) == tagged.where("failed_rule IS NOT NULL").count()
     assert tagged.count() == len(users)
+
+
+def test_binary_acceptor(spark):
+    df = spark.createDataFrame([("00",), ("0110",), ("0",), ("01",), ("0120",), ("",), (None,)], "s string")
+    rules = ops.binary_acceptor_rules(F.col("s"))
+    tagged = df.select("s", ops.first_failed_rule(F.col("s"), rules).alias("failed_rule"))
+    assert {r.s for r in tagged.collect() if r.failed_rule is None and r.s is not None} == {"00", "0110"}
+    assert [tuple(r) for r in ops.rule_failure_counts(tagged.where("s is not null")).collect()] == [("not_accepted", 4)]

@@ -128,14 +128,22 @@ def test_log_batches_append(spark, sf001):
     assert plan.fetch_log_append(spark, sf001, log, batch_id="b").count() == 2 * n
 
 
-def test_text_export(spark, sf001):
-    out = work_path(spark, "export")
-    manifest = plan.page_text_export(spark, sf001, out).toPandas()
-    archive = plan.page_archive(spark, sf001).toPandas()
-    assert len(manifest) == len(archive)
-    root = out.replace("file:", "")
-    for name, size in zip(manifest.out_name, manifest["bytes"]):
-        assert os.path.getsize(os.path.join(root, "files", name)) == size
+def test_text_export(spark):
+    base = work_path(spark, "export").replace("file:", "")
+    # made-up pages: odd names and bytes that are no text
+    pages = {"a_b.html": b"<p>one</p>\r\n", ".hidden.html": b"x", "_under...name.html": "\u00e9".encode(), "bytes.html": b"\xff\x00\n",
+             "twice.html.html": b"12", "twice.html": b"34", "other.txt": b"no"}
+    os.makedirs(f"{base}/pages/sub.html")
+    for name, data in pages.items():
+        with open(f"{base}/pages/{name}", "wb") as f:
+            f.write(data)
+    os.symlink("/nowhere", f"{base}/pages/broken.html")
+    for _ in range(2):
+        got = {r.out_name: r.bytes for r in plan.page_text_export(spark, f"{base}/pages", f"{base}/out").collect()}
+        assert got == {"a_b.txt": 12, ".hidden.txt": 1, "_under_name.txt": 2, "bytes.txt": 3, "twice.txt": 2}
+        written = {n: open(f"{base}/out/files/{n}", "rb").read() for n in os.listdir(f"{base}/out/files") if not n.endswith(".crc")}
+        assert written.pop("twice.txt") in (b"12", b"34")
+        assert written == {"a_b.txt": pages["a_b.html"], ".hidden.txt": b"x", "_under_name.txt": "\u00e9".encode(), "bytes.txt": b"\xff\x00\n"}
 
 
 def test_metadata_job_appends(spark, sf001):
@@ -152,6 +160,5 @@ def test_archive_files_round_trip(spark, sf001):
     manifest = plan.page_archive_files(spark, sf001, f"{base}/archive").toPandas()
     archive = plan.page_archive(spark, sf001).toPandas()
     assert sorted(manifest.file_name) == sorted(archive.file_name)
-    out = plan.page_text_export_files(spark, f"{base}/archive", f"{base}/export").toPandas()
-    want = plan.page_text_export(spark, sf001).toPandas()
-    assert sorted(zip(out.out_name, out["bytes"])) == sorted(zip(want.out_name, want["bytes"]))
+    out = plan.page_text_export(spark, f"{base}/archive", f"{base}/export").toPandas()
+    assert sorted(out["bytes"]) == sorted(len(h.encode()) for h in archive.html)

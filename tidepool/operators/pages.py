@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import uuid
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -15,7 +15,8 @@ from tidepool.functions.urls import (absolute_root_relative, archive_file_name,
 from tidepool.operators.html import ANCHOR_FIELDS, anchors, parse_pages
 from tidepool.operators.relational import keep_last
 from tidepool.operators.text import WORD_TOKEN
-from tidepool.sources.fs import qualified
+from tidepool.sources.files import read_contents
+from tidepool.sources.fs import qualified, worker_store
 from tidepool.session import ship_package
 
 
@@ -110,51 +111,45 @@ def archive_rows(pages: DataFrame) -> DataFrame:
     return keep_last(named, ["file_name"], ["fetched_at", "url"])
 
 
-def _local_or_uri(path: str):
-    import pyarrow.fs as pafs
-    if path.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
-
-
 def write_files(df: DataFrame, name: str, content: str, out_dir: str) -> DataFrame:
-    """Write each row's ``content`` as UTF-8 text to ``<out_dir>/<name>`` in parallel.
+    """Write each row's ``content``, bytes or text in UTF-8, to ``<out_dir>/<name>`` in parallel.
 
-    Returns the manifest (name, bytes) of written files; a failed write
-    fails the job.  Rewriting the same rows replaces the same files.
+    Returns the manifest (name, bytes) of written files; a failed write fails the job.
+    Every file appears whole or not at all, and replaces an earlier one.
     """
     ship_package(df.sparkSession)
     out_dir = qualified(df.sparkSession, out_dir)
     schema = StructType([StructField(name, StringType()), StructField("bytes", LongType())])
 
     def write(batches):
-        fs, root = _local_or_uri(out_dir)
-        fs.create_dir(root, recursive=True)
-        for pdf in batches:
+        store, root = worker_store(out_dir)
+        store.create_dir(root, recursive=True)
+        for batch in batches:
             names, sizes = [], []
-            for n, text in zip(pdf[name], pdf[content]):
-                if text is None or n is None:
+            for n, data in zip(*(batch.column(c).to_pylist() for c in (name, content))):
+                if data is None or n is None:
                     continue
-                data = text.encode("utf-8")
-                with fs.open_output_stream(os.path.join(root, n)) as f:
+                data = data.encode("utf-8") if isinstance(data, str) else data
+                part = f"{root}/.{uuid.uuid4().hex}.part"
+                with store.open_output_stream(part) as f:
                     f.write(data)
+                store.move(part, f"{root}/{n}")
                 names.append(n)
                 sizes.append(len(data))
-            yield pd.DataFrame({name: pd.Series(names, dtype=object), "bytes": pd.Series(sizes, dtype="int64")})
+            yield pa.record_batch({name: pa.array(names, pa.string()), "bytes": pa.array(sizes, pa.int64())})
 
-    return df.select(name, content).mapInPandas(write, schema)
+    return df.select(name, content).mapInArrow(write, schema)
 
 
-def export_text_files(archive: DataFrame, out_dir: str) -> DataFrame:
-    """Write each archived page unchanged to ``<out_dir>/<name>.txt`` in parallel.
+def export_text_files(files: DataFrame, out_dir: str) -> DataFrame:
+    """Copy page files (path, file_name) unchanged to ``<out_dir>/<name>.txt`` in parallel.
 
-    ``archive`` holds (file_name, html); returns the manifest (out_name, bytes).
+    Only names are shuffled; tasks read and write the files.  One file is copied where several
+    would have the same name.  Returns the manifest (out_name, bytes).
     """
-    named = archive.select(export_file_name(F.col("file_name")).alias("out_name"), "file_name", "html")
-    unique = keep_last(named, ["out_name"], ["file_name"]).select("out_name", "html")
-    return write_files(unique, "out_name", "html", out_dir)
+    named = files.select(export_file_name(F.col("file_name")).alias("out_name"), "path")
+    unique = named.groupBy("out_name").agg(F.min("path").alias("path"))
+    return write_files(read_contents(unique, "path"), "out_name", "content", out_dir)
 
 
 def archive_files(pages: DataFrame, out_dir: str) -> DataFrame:

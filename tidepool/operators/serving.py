@@ -69,14 +69,21 @@ def bulk_pairs(df: DataFrame, index: str, key: str | None, order_by: str, batch_
                            action.alias("action"), doc.alias("doc"), "_row")
 
 
+#: Bulk files that one task writes.
+FILES_PER_TASK = 100
+
+
 def write_bulk_files(pairs: DataFrame, path: str, batch_rows: int = 1000) -> None:
-    """Write the pairs as newline-delimited action and document lines, one file per
-    batch (at most ``batch_rows`` rows, twice as many lines) under ``batch=<n>``,
-    rows in order inside each file.  Each batch is bounded, so grouping by batch
-    never gathers more than ``batch_rows`` rows in one place."""
-    lines = pairs.select(F.concat_ws("\n", "action", "doc").alias("value"), "batch", "_row")
-    (lines.repartition("batch").sortWithinPartitions("batch", "_row").select("value", "batch")
-     .write.mode("overwrite").partitionBy("batch").option("maxRecordsPerFile", batch_rows).text(path))
+    """Write the pairs as newline-delimited action and document lines, one file per batch, with
+    the files and the rows inside each in order.
+
+    Each task gets whole batches, the last of all excepted, and starts a new file after every
+    ``batch_rows`` rows (twice as many lines).
+    """
+    tasks = (pairs.agg(F.max("batch")).first()[0] or 0) // FILES_PER_TASK + 1
+    lines = pairs.select(F.concat_ws("\n", "action", "doc").alias("value"), (F.col("batch") / FILES_PER_TASK).cast("int").alias("task"), "_row")
+    (lines.repartitionById(tasks, "task").sortWithinPartitions("_row").select("value")
+     .write.mode("overwrite").option("maxRecordsPerFile", batch_rows).text(path))
 
 
 def key_value_items(df: DataFrame, store: str, key: str, group_cols: list[str], order: list[Column],

@@ -10,7 +10,7 @@ from tidepool.functions.urls import DEFAULT_HOST, archive_file_name
 from tidepool.operators import pages as ops
 from tidepool.session import read_table, table_path, work_path
 from tidepool.sources import fs
-from tidepool.sources.files import append_batch, write_jdbc
+from tidepool.sources.files import append_batch, list_documents, write_jdbc
 from tidepool.sources.store import upsert_by_key
 
 
@@ -72,28 +72,14 @@ def page_archive(spark: SparkSession, folder: str, archive: str | None = None) -
                          ["fetched_at", "url"])
 
 
-def page_text_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Archive the pages, then copy each archived page to a text file named after it.
+def page_text_export(spark: SparkSession, archive_dir: str, out_dir: str) -> DataFrame:
+    """Copy every ``*.html`` file of a folder of archived pages to a text file named after it.
 
-    Files are written in parallel by the executors; the manifest of written files
-    is stored beside them and returned.
+    Files are copied in parallel and byte for byte; those that cannot be read are skipped, and
+    a second run replaces the text files.  The manifest of written files (out_name, bytes) is
+    stored beside them once all are there, and returned.
     """
-    archive = page_archive(spark, folder)
-    out = out_dir or work_path(spark, "page-text")
-    manifest = ops.export_text_files(archive, f"{out}/files")
-    manifest.write.mode("overwrite").parquet(f"{out}/_manifest")
-    return spark.read.parquet(f"{out}/_manifest")
-
-
-def page_text_export_files(spark: SparkSession, archive_dir: str, out_dir: str) -> DataFrame:
-    """Export from an archive stored as one HTML file per page: every ``*.html`` file
-    of the folder is read whole and copied to a text file named after it.  Files
-    that cannot be read are skipped.  Returns the manifest (out_name, bytes)."""
-    from tidepool.sources.files import read_documents
-
-    docs = read_documents(spark, archive_dir, "*.html")
-    archive = docs.select("file_name", F.col("content").alias("html"))
-    manifest = ops.export_text_files(archive, f"{out_dir}/files")
+    manifest = ops.export_text_files(list_documents(spark, archive_dir, ".html"), f"{out_dir}/files")
     manifest.write.mode("overwrite").parquet(f"{out_dir}/_manifest")
     return spark.read.parquet(f"{out_dir}/_manifest")
 

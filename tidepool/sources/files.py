@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, FloatType, StringType, StructField, StructType
 
+from tidepool.session import ship_package
 from tidepool.sources import fs
 
 log = logging.getLogger(__name__)
@@ -78,6 +80,34 @@ def read_documents(spark: SparkSession, path: str, glob: str = "*.html", skip_un
     return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
 
 
+def list_documents(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """(path, file_name) of the files directly in a folder whose names end in ``suffix``.
+
+    Unlike Spark's own readers this also lists names that start with a dot or underscore.
+    """
+    paths = fs.list_files(spark, folder, suffix)
+    return spark.createDataFrame([(p, p.rsplit("/", 1)[-1]) for p in paths], "path string, file_name string")
+
+
+def read_contents(files: DataFrame, path: str) -> DataFrame:
+    """Adds the bytes of the file at ``path`` as ``content``; files that cannot be read are left out."""
+    ship_package(files.sparkSession)
+
+    def read(batches):
+        for batch in batches:
+            for i, name in enumerate(batch.column(path).to_pylist()):
+                store, at = fs.worker_store(name)
+                try:
+                    with store.open_input_stream(at) as f:
+                        content = f.read()
+                except OSError as error:
+                    log.warning("cannot read %s: %s", name, error)
+                    continue
+                yield batch.slice(i, 1).append_column("content", pa.array([content], pa.binary()))
+
+    return files.mapInArrow(read, StructType([*files.schema.fields, StructField("content", BinaryType())]))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per text line, surrounding white space removed."""
     return spark.read.text(path).select(F.regexp_replace("value", r"(?U)^\s+|\s+$", "").alias("line"))

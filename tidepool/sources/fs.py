@@ -84,3 +84,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def worker_store(path: str):
+    """The file system of a path and the path in it, for Python code that runs in tasks.
+
+    Takes qualified paths on local disks, HDFS and object stores (``s3a://`` included).
+    """
+    from pyarrow.fs import FileSystem, LocalFileSystem
+
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), "/" + rest.lstrip("/")
+    return FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
