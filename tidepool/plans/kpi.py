@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidepool.operators import listening as ops
+from tidepool.operators.relational import union_all
 from tidepool.operators.serving import key_value_items
 from tidepool.sources import fs
 from tidepool.sources.files import read_csv_lenient, read_tree, write_single_csv
-from tidepool.sources.store import read_store, upsert_by_key
+from tidepool.sources.store import upsert_by_key
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def load_kpi_items(spark: SparkSession, kpi_root: str, items_root: str) -> DataF
     Lines with too many fields are skipped and short lines padded with NULL.  A
     repeated load replaces items with equal (store, item_id, grp).
     """
-    loaded = None
+    tables = []
     for table_dir in fs.list_dirs(spark, kpi_root):
         files = fs.list_files(spark, table_dir, ".csv")
         if not files:
@@ -57,12 +58,11 @@ def load_kpi_items(spark: SparkSession, kpi_root: str, items_root: str) -> DataF
         table = read_csv_lenient(spark, table_dir, schema)
         group = next(c for c in header if c in GROUP_COLUMNS)
         typed = table.withColumn("listening_count", F.col("listening_count").try_cast("long"))
-        items = key_value_items(typed, store, "song_id", [g for g in GROUP_COLUMNS if g in header],
-                                _table_order(group))
-        loaded = upsert_by_key(spark, items, items_root, ["store", "item_id", "grp"], ["idx"])
-    if loaded is None:
+        tables.append(key_value_items(typed, store, "song_id", [g for g in GROUP_COLUMNS if g in header],
+                                      _table_order(group)))
+    if not tables:
         raise FileNotFoundError(f"no KPI tables under {kpi_root}")
-    return read_store(spark, items_root)
+    return upsert_by_key(spark, union_all(tables), items_root, ["store", "item_id", "grp"], ["idx"])
 
 
 def run_listening_kpi_job(spark: SparkSession, listeners: DataFrame, tracks: DataFrame, plays_root: str,
