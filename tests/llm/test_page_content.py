@@ -29,3 +29,9 @@ def test_rows(spark):
     assert [(r.page_id, r.text, r.n_chars) for r in got.collect()] == [
         (1, WANTED, len(WANTED)), (2, "", 0), (None, "", 0), (1, "x", 1)]
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_headings_keep_their_place_whatever_their_id():
+    text = "A long enough sentence about the work of others, told in full. " * 3
+    page = f'<article><h1>Title</h1><p>{text}</p><h2 id="related">Related work</h2><p>{text}</p><div id="related">More</div></article>'
+    assert main_text(page).split("\n") == ["Title", text.strip(), "Related work", text.strip()]

@@ -27,6 +27,7 @@ CONTAINERS = frozenset("article body center details div main section table tbody
 #: Elements that never hold article text.
 LEFT_OUT = frozenset("""aside audio button canvas datalist dialog fieldset footer form head iframe menu nav noscript
 object script select style svg template textarea title video""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in a class, id or role that mark a part as something else than the article.
 OTHER_PARTS = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|alert|banner|breadcrumbs?|comments?|complementary
@@ -62,7 +63,9 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         inside = any(self.kinds[i] in ("article", "main") for i in self.path)
-        marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        # the id of a heading only repeats its words
+        named = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        marks = " ".join(v for k, v in attrs if k in named and v)
         hides = (tag in LEFT_OUT or (tag == "header" and not inside)
                  or (tag not in ("html", "body", "article", "main") and bool(OTHER_PARTS.search(marks))))
         if hides or tag in CONTAINERS:
