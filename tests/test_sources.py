@@ -95,3 +95,31 @@ def test_append_batch_exactly_once(spark, folder):
 def test_tree_empty_folder_is_error(spark, folder):
     with pytest.raises(FileNotFoundError):
         files.read_tree(spark, folder, "csv")
+
+
+@pytest.fixture()
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_tasks_share_a_csv_file_unless_a_record_spans_lines(spark, folder, small_splits):
+    plain, spanning = os.path.join(folder, "plain.csv"), os.path.join(folder, "spanning.csv")
+    rows = [(str(i), f" text, {i} ") for i in range(1000)]
+    lines = "a,b\n" + "".join(f'{a},"{b}"\n' for a, b in rows)
+    _write(plain, lines)
+    _write(spanning, lines + 'x,"two\nlines"\n')
+    schema = StructType([StructField(n, StringType()) for n in "ab"])
+    for read in (files.read_csv_strings, files.read_tree, lambda s, p: files.read_csv_lenient(s, p, schema)):
+        shared, whole = read(spark, plain), read(spark, spanning)
+        assert shared.rdd.getNumPartitions() > 1 and whole.rdd.getNumPartitions() == 1
+        assert sorted(map(tuple, shared.collect())) == sorted(rows)
+        assert sorted(map(tuple, whole.collect())) == sorted([*rows, ("x", "two\nlines")])
+
+
+@pytest.mark.parametrize("text, values", [("a\r\n1\r\n2\r\n", ["1", "2"]), ('a\n"1\r2"\n3\n', ["1\r2", "3"]), ("a\n \n1\n", [" ", "1"])])
+def test_csv_lines_with_returns_or_only_spaces(spark, folder, text, values):
+    with open(os.path.join(folder, "t.csv"), "w", newline="") as f:
+        f.write(text)
+    assert [r.a for r in files.read_csv_strings(spark, os.path.join(folder, "t.csv")).collect()] == values
