@@ -123,3 +123,15 @@ def test_csv_lines_with_returns_or_only_spaces(spark, folder, text, values):
     with open(os.path.join(folder, "t.csv"), "w", newline="") as f:
         f.write(text)
     assert [r.a for r in files.read_csv_strings(spark, os.path.join(folder, "t.csv")).collect()] == values
+
+
+def test_single_csv_keeps_the_order_of_sorted_ranges(spark, folder):
+    df = spark.range(20000).select((F.col("id") * 7919 % 20011).alias("k")).repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files.write_single_csv(df, os.path.join(folder, "sorted"), [F.col("k").desc()])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    (name,) = [f for f in os.listdir(os.path.join(folder, "sorted")) if f.endswith(".csv")]
+    lines = open(os.path.join(folder, "sorted", name), encoding="utf-8").read().split()
+    assert lines == ["k", *map(str, sorted((i * 7919 % 20011 for i in range(20000)), reverse=True))]
